@@ -348,3 +348,51 @@ def top_networks(spark: SparkSession, base: str) -> DataFrame:
 def sampled_fill_rate(spark: SparkSession, base: str) -> DataFrame:
     """Per-field fill rates from a 1% Bernoulli sample of records."""
     return _plan("estimates").sampled_fill_rate(_records(spark, base))
+
+
+# Writing jobs -----------------------------------------------------------------------
+# Outputs go below the shared folder the session names (see vetline.sinks.locations).
+
+def _out(spark: SparkSession, job: str) -> str:
+    from vetline.sinks.locations import job_root
+    return job_root(spark, job)
+
+
+def validate_and_route_extractions(spark: SparkSession, base: str) -> DataFrame:
+    """Validates every record, writes curated, quarantine and metrics outputs, registers
+    the tables and returns the four metric rows."""
+    return _plan("pipeline").validate_and_route(_records(spark, base),
+                                                _out(spark, "validate_and_route"))
+
+
+def catalog_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the routed outputs, then registers the tables over them and runs the nine
+    standard reports in one plan."""
+    pipeline = _plan("pipeline")
+    out = _out(spark, "catalog_report_run")
+    pipeline.validate_and_route(_records(spark, base), out)
+    return pipeline.catalog_report_run(spark, out)
+
+
+def raw_document_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Lands the source documents in the raw-zone table."""
+    return _plan("exports").ingest_raw(read_table(spark, base, "source_documents"),
+                                       f"{_out(spark, 'raw_document_ingest')}/raw/contracts")
+
+
+def quality_summary_export(spark: SparkSession, base: str) -> DataFrame:
+    """Writes one quality-summary JSON object per run and returns them as read back."""
+    return _plan("exports").export_quality_summary(
+        _records(spark, base), f"{_out(spark, 'quality_summary_export')}/exports/quality_summary")
+
+
+def flat_extract_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every record as a flat CSV row for downstream users."""
+    return _plan("exports").export_flat_csv(
+        _records(spark, base), f"{_out(spark, 'flat_extract_csv_export')}/extracted/flat")
+
+
+def curated_contract_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merges each contract's latest valid record into the curated contract table."""
+    return _plan("exports").upsert_curated_contracts(
+        _records(spark, base), f"{_out(spark, 'curated_contract_upsert')}/curated/contracts")
