@@ -396,3 +396,63 @@ def curated_contract_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges each contract's latest valid record into the curated contract table."""
     return _plan("exports").upsert_curated_contracts(
         _records(spark, base), f"{_out(spark, 'curated_contract_upsert')}/curated/contracts")
+
+
+# Streaming jobs ---------------------------------------------------------------------
+# Each streams the table's file from the folder, so new files landing there are picked
+# up by the next start; progress lives in a checkpoint kept per source folder.
+
+def _stream_paths(spark: SparkSession, job: str, base: str):
+    import hashlib
+
+    from vetline.streaming import StreamPaths
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    root = _out(spark, f"{job}/{tag}")
+    return StreamPaths(f"{root}/output", f"{root}/checkpoint")
+
+
+def _record_stream(spark: SparkSession, base: str):
+    from vetline.streaming import record_stream
+    return record_stream(spark, base, glob="extraction_records.parquet")
+
+
+def stream_validate_extractions(spark: SparkSession, base: str) -> DataFrame:
+    """Validates records as they land, appending curated and quarantine rows."""
+    from vetline.streaming import validate_stream
+    return validate_stream(_record_stream(spark, base),
+                           _stream_paths(spark, "stream_validate_extractions", base))
+
+
+def stream_run_quality_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly landed, valid and invalid counts by landing time."""
+    from vetline.streaming import run_quality_windows
+    return run_quality_windows(_record_stream(spark, base),
+                               _stream_paths(spark, "stream_run_quality_windows", base))
+
+
+def stream_quarantine_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs whose quarantined share is too high once enough records arrived."""
+    from vetline.streaming import quarantine_alerts
+    return quarantine_alerts(_record_stream(spark, base),
+                             _stream_paths(spark, "stream_quarantine_alerts", base))
+
+
+def stream_latest_file_version(spark: SparkSession, base: str) -> DataFrame:
+    """The latest delivery of each landing file."""
+    from vetline.streaming import latest_file_versions
+    return latest_file_versions(_record_stream(spark, base),
+                                _stream_paths(spark, "stream_latest_file_version", base))
+
+
+def stream_field_fill_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Daily fill rates of each required field by landing day."""
+    from vetline.streaming import field_fill_windows
+    return field_fill_windows(_record_stream(spark, base),
+                              _stream_paths(spark, "stream_field_fill_windows", base))
+
+
+def stream_raw_document_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Lands new raw documents in the raw-zone table as they appear."""
+    from vetline.streaming import document_stream, raw_document_ingest
+    return raw_document_ingest(document_stream(spark, base, glob="source_documents.parquet"),
+                               _stream_paths(spark, "stream_raw_document_ingest", base))
