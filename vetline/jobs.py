@@ -456,3 +456,15 @@ def stream_raw_document_ingest(spark: SparkSession, base: str) -> DataFrame:
     from vetline.streaming import document_stream, raw_document_ingest
     return raw_document_ingest(document_stream(spark, base, glob="source_documents.parquet"),
                                _stream_paths(spark, "stream_raw_document_ingest", base))
+
+
+# Entities ---------------------------------------------------------------------------
+
+def broker_client_components(spark: SparkSession, base: str) -> DataFrame:
+    """Brokers and clients grouped into books of business through curated contracts."""
+    return _plan("entities").broker_client_components(curated(_tagged(spark, base)))
+
+
+def client_name_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Client name variants resolved into client entities."""
+    return _plan("entities").client_name_resolution(_records(spark, base))
