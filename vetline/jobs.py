@@ -468,3 +468,22 @@ def broker_client_components(spark: SparkSession, base: str) -> DataFrame:
 def client_name_resolution(spark: SparkSession, base: str) -> DataFrame:
     """Client name variants resolved into client entities."""
     return _plan("entities").client_name_resolution(_records(spark, base))
+
+
+# Learning from reviews --------------------------------------------------------------
+
+def confidence_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Per field, the learned map from extractor confidence to probability correct."""
+    return _plan("learning").confidence_calibration(
+        read_table(spark, base, "field_reviews"), _records(spark, base))
+
+
+def field_error_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Judged reviews scored by a classifier of wrong values trained outside the holdout."""
+    return _plan("learning").field_error_predictions(
+        read_table(spark, base, "field_reviews"), _records(spark, base))
+
+
+def review_correction_suggest(spark: SparkSession, base: str) -> DataFrame:
+    """Suggested values for flagged fields, learned from other records' corrections."""
+    return _plan("learning").correction_suggestions(read_table(spark, base, "field_reviews"))

@@ -87,7 +87,9 @@ def confidence_reliability(reviews: DataFrame, records: DataFrame,
     """Per field and confidence band of width 0.1: reviews, mean confidence, accuracy."""
     judged = reviews.filter(F.col("is_correct").isNotNull()).select(
         "file_name", _field().alias("field"), "is_correct")
-    scored = judged.join(record_confidences(records, spec), ["file_name", "field"])
+    # Only reviewed files matter; the semi join shrinks the records before the explode.
+    reviewed = records.join(judged.select("file_name").distinct(), "file_name", "left_semi")
+    scored = judged.join(record_confidences(reviewed, spec), ["file_name", "field"])
     band = F.least(F.floor(F.col("confidence") * 10), F.lit(9)) / F.lit(10.0)
     return scored.groupBy("field", band.alias("band")).agg(
         F.count(F.lit(1)).alias("reviews"),
