@@ -392,6 +392,12 @@ def flat_extract_csv_export(spark: SparkSession, base: str) -> DataFrame:
         _records(spark, base), f"{_out(spark, 'flat_extract_csv_export')}/extracted/flat")
 
 
+def business_extract_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every record's business columns as workbooks per run; returns the manifest."""
+    return _plan("exports").export_business_workbooks(
+        _records(spark, base), f"{_out(spark, 'business_extract_workbooks')}/exports/workbooks")
+
+
 def curated_contract_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges each contract's latest valid record into the curated contract table."""
     return _plan("exports").upsert_curated_contracts(

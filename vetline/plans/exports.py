@@ -1,5 +1,5 @@
-"""Deliveries: raw-zone ingest, the per-run quality summary, the flat CSV and the curated
-contract table kept up to date by upserts.
+"""Deliveries: raw-zone ingest, the per-run quality summary, the flat CSV, the business
+extract workbooks and the curated contract table kept up to date by upserts.
 
 The upserted table is a series of Parquet snapshots below one folder plus a small pointer
 naming the current one. A merge reads the current snapshot, writes the next one beside it
@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from vetline.operators.validation import flatten
 from vetline.plans import contracts, quality, storage
+from vetline.functions.values import join_list
 from vetline.sinks.files import write_flat_csv, write_json, write_parquet
+from vetline.sinks.workbooks import export_workbooks
 from vetline.spec import DEFAULT_SPEC, FLAT_COLUMNS, RecordSpec
 
 QUALITY_SUMMARY_SCHEMA = T.StructType([
@@ -51,6 +53,30 @@ def export_flat_csv(records: DataFrame, dest: str, spec: RecordSpec = DEFAULT_SP
     return flat
 
 
+def business_extract(records: DataFrame, spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every record, valid or not and uncast, as the spec's labelled business columns (the
+    twelve fields, format, extraction status, missing fields, run), after its landing file
+    name. A value absent from the JSON is NULL; the missing-field list is comma-joined."""
+    cols = []
+    for f in spec.fields:
+        c = F.col(f.path)
+        cols.append((join_list(c) if f.kind == "list" else c).alias(f.label))
+    return records.select("file_name", *cols)
+
+
+def export_business_workbooks(records: DataFrame, dest: str, spec: RecordSpec = DEFAULT_SPEC,
+                              max_rows: int = 50_000) -> DataFrame:
+    """Writes the business extract as workbooks per run and shard below `dest`, rows in
+    landing file-name order; returns the manifest of workbooks and their row counts."""
+    extract = business_extract(records, spec)
+    labels = spec.labels
+    run_label = labels.get("run_id", "run_id")
+    columns = [f.label for f in spec.fields]
+    numeric = [labels[n] for n in spec.amounts]
+    return export_workbooks(extract, dest, columns, numeric, by=run_label,
+                            order_by="file_name", max_rows=max_rows)
+
+
 def _current_version(spark: SparkSession, table_root: str) -> int | None:
     try:
         row = spark.read.schema(_POINTER_SCHEMA).json(f"{table_root}/_current").first()
