@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vetline.sinks.locations import job_root
@@ -46,7 +47,14 @@ class LineageCutter:
 
     def __call__(self, df: DataFrame, keep: bool = False) -> DataFrame:
         if self.reliable:
-            return df.checkpoint(eager=True)
+            # A reliable checkpoint computes its input twice (once to count, once to
+            # write the files) unless the input is cached; the cache is dropped once the
+            # files exist, since the returned frame reads them.
+            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                return cached.checkpoint(eager=True)
+            finally:
+                cached.unpersist()
         self.count += 1
         path = f"{self.root}/{self.count}"
         df.write.mode("errorifexists").parquet(path)
