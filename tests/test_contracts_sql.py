@@ -1,4 +1,5 @@
-"""Contract views against DuckDB statements of the same rules, on the shared tables."""
+"""Contract and delivery views against DuckDB statements of the same rules, on the shared
+tables."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ import pytest
 
 from tests.conftest import as_bag, duckdb_rows, spark_rows
 from vetline import jobs
-from vetline.plans import contracts
+from vetline.plans import contracts, deliveries
 
 
 @pytest.fixture(params=["sf0.01", "odd"], scope="module")
@@ -21,3 +22,13 @@ def test_status_transitions_match_sql(spark, base):
     want = duckdb_rows(base, contracts.STATUS_TRANSITIONS_SQL)
     assert as_bag(got) == as_bag(want)
     assert got, "the tables hold at least one status change"
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.exact_duplicate_records, deliveries.EXACT_DUPLICATES_SQL),
+    (jobs.redelivered_files, deliveries.REDELIVERED_FILES_SQL),
+], ids=["exact_duplicates", "redelivered_files"])
+def test_delivery_checks_match_sql(spark, base, job, sql):
+    got = spark_rows(job(spark, base))
+    want = duckdb_rows(base, sql)
+    assert as_bag(got) == as_bag(want)

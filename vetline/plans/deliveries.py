@@ -10,18 +10,34 @@ from vetline.functions import strict_utc_timestamp
 _DAY_SECONDS = 86_400
 
 
+def _repeated(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose `keys` (NULL equal to NULL) occur on two or more rows.
+
+    Counting the keys shuffles only the key columns; the semi join then passes on just
+    the rows that can be repeats, so the full-row grouping that follows shuffles them
+    instead of the whole table.
+    """
+    counted = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") >= 2).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return records.join(counted, cond, "left_semi")
+
+
 def exact_duplicates(records: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column, with their size."""
-    counted = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = _repeated(records, ["file_name", "landed_at"])
+    counted = candidates.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2).select("file_name", "landed_at", "copies")
 
 
 def redelivered_files(records: DataFrame) -> DataFrame:
     """Landing file names that arrived with differing contents.
 
-    Distinct rows are counted first (one small row per distinct version), then per name.
+    Only names delivered twice or more can have two versions; their distinct rows are
+    counted first (one small row per distinct version), then per name.
     """
-    versions = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("n"))
+    versions = _repeated(records, ["file_name"]).groupBy(*records.columns).agg(
+        F.count(F.lit(1)).alias("n"))
     out = versions.groupBy("file_name").agg(
         F.sum("n").alias("deliveries"),
         F.count(F.lit(1)).alias("versions"),
@@ -55,3 +71,21 @@ def latency_by_run(records: DataFrame) -> DataFrame:
         F.avg("delay").alias("avg_delay_s"),
         F.max("delay").alias("max_delay_s"),
         F.count_if(F.col("delay") > _DAY_SECONDS).alias("late_records"))
+
+
+# DuckDB statements of the same rules, over the records table.
+def _all_record_columns() -> str:
+    from vetline.spec import TABLE_SCHEMAS
+    return ", ".join(TABLE_SCHEMAS["extraction_records"].names)
+
+
+EXACT_DUPLICATES_SQL = (
+    "SELECT file_name, landed_at, count(*) AS copies FROM extraction_records "
+    f"GROUP BY {_all_record_columns()} HAVING count(*) >= 2")
+
+REDELIVERED_FILES_SQL = (
+    f"WITH v AS (SELECT {_all_record_columns()}, count(*) AS n FROM extraction_records "
+    f"GROUP BY {_all_record_columns()}) "
+    "SELECT file_name, sum(n) AS deliveries, count(*) AS versions, "
+    "min(landed_at) AS first_landed, max(landed_at) AS last_landed "
+    "FROM v GROUP BY file_name HAVING count(*) >= 2")
