@@ -111,16 +111,32 @@ def _sql_amount(x: str) -> str:
             f"THEN try_cast(trunc(try_cast({t} AS DECIMAL(38,18))) AS BIGINT) END")
 
 
+def sql_blank(x: str) -> str:
+    """SQL test of a blank value (NULL or only U+0020 spaces)."""
+    return _sql_blank(x)
+
+
+def sql_amount(x: str) -> str:
+    """SQL amount of a text: decimal read, truncated to BIGINT; NULL when it does not parse."""
+    return _sql_amount(x)
+
+
+def sql_filled(n: str, spec: RecordSpec = DEFAULT_SPEC) -> str:
+    """SQL flag of a filled required field `n` of the nested record (never NULL)."""
+    if n in spec.amounts:
+        return f"({_sql_amount(f'fields.{n}')} IS NOT NULL)"
+    return f"(NOT {_sql_blank(f'fields.{n}')})"
+
+
 def _tagged_sql(spec: RecordSpec = DEFAULT_SPEC) -> str:
     values = []
     flags = []
     for n in spec.required:
         if n in spec.amounts:
             values.append(f"{_sql_amount(f'fields.{n}')} AS {n}")
-            flags.append(f"({_sql_amount(f'fields.{n}')} IS NOT NULL) AS f_{n}")
         else:
             values.append(f"fields.{n} AS {n}")
-            flags.append(f"(NOT {_sql_blank(f'fields.{n}')}) AS f_{n}")
+        flags.append(f"{sql_filled(n, spec)} AS f_{n}")
     tail = ("source_format, extraction_status, "
             "coalesce(array_to_string(list_filter(missing_fields, lambda x: x IS NOT NULL), ','), '') "
             "AS missing_fields, run_id, source_file, extracted_at")
