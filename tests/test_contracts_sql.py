@@ -32,3 +32,21 @@ def test_delivery_checks_match_sql(spark, base, job, sql):
     got = spark_rows(job(spark, base))
     want = duckdb_rows(base, sql)
     assert as_bag(got) == as_bag(want)
+
+
+VIEW_CASES = [
+    ("latest_extraction", jobs.latest_extraction_per_contract),
+    ("duplicate_contract_ids", jobs.duplicate_contract_ids),
+    ("amounts_by_region_and_plan", jobs.amounts_by_region_and_plan),
+    ("client_portfolio", jobs.client_portfolio),
+    ("broker_book", jobs.broker_book),
+    ("contract_extraction_history", jobs.contract_extraction_history),
+    ("field_value_conflicts", jobs.field_value_conflicts),
+]
+
+
+@pytest.mark.parametrize("name, job", VIEW_CASES, ids=[c[0] for c in VIEW_CASES])
+def test_contract_view_matches_sql(spark, base, name, job):
+    got = as_bag(spark_rows(job(spark, base)))
+    want = as_bag(duckdb_rows(base, contracts.CONTRACT_VIEWS_SQL[name]))
+    assert got == want
