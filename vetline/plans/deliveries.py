@@ -89,3 +89,22 @@ REDELIVERED_FILES_SQL = (
     "SELECT file_name, sum(n) AS deliveries, count(*) AS versions, "
     "min(landed_at) AS first_landed, max(landed_at) AS last_landed "
     "FROM v GROUP BY file_name HAVING count(*) >= 2")
+
+_SQL_UTC_TIME = (r"CASE WHEN regexp_full_match(extracted_at, "
+                 r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN "
+                 "try_strptime(extracted_at, '%Y-%m-%dT%H:%M:%SZ') END")
+
+LATE_LANDINGS_SQL = (
+    f"WITH t AS (SELECT file_name, run_id, {_SQL_UTC_TIME} AS extracted_ts, landed_at "
+    "FROM extraction_records), "
+    "d AS (SELECT *, (epoch_us(landed_at) - epoch_us(extracted_ts)) / 1e6 / 3600.0 "
+    "AS delay_hours FROM t WHERE extracted_ts IS NOT NULL) "
+    "SELECT file_name, run_id, extracted_ts, landed_at, delay_hours FROM d "
+    "WHERE delay_hours > 24")
+
+LATENCY_BY_RUN_SQL = (
+    f"WITH t AS (SELECT run_id, (epoch_us(landed_at) - epoch_us({_SQL_UTC_TIME})) / 1e6 "
+    "AS delay FROM extraction_records) "
+    "SELECT run_id, count(*) AS records, avg(delay) AS avg_delay_s, max(delay) AS max_delay_s, "
+    "count(*) FILTER (WHERE delay > 86400) AS late_records FROM t WHERE delay IS NOT NULL "
+    "GROUP BY run_id")

@@ -95,3 +95,50 @@ def confidence_reliability(reviews: DataFrame, records: DataFrame,
         F.count(F.lit(1)).alias("reviews"),
         F.avg("confidence").alias("mean_confidence"),
         F.avg(F.col("is_correct").cast("double")).alias("accuracy"))
+
+
+# DuckDB statements of the same rules; tests compare the plans above with them.
+def _reviews_sql(spec: RecordSpec = DEFAULT_SPEC) -> dict[str, str]:
+    latest = "reviewed_at DESC NULLS LAST, review_id DESC NULLS LAST"
+    confidences = " UNION ALL ".join(
+        f"SELECT file_name, '{f}' AS field, field_confidence.{f} AS c FROM extraction_records"
+        for f in spec.required)
+    return {
+        "accuracy_by_field": (
+            "SELECT lower(field_name) AS field, count(*) AS reviews, "
+            "count(*) FILTER (WHERE is_correct) AS correct, "
+            "count(*) FILTER (WHERE is_correct) / count(*) AS accuracy "
+            "FROM field_reviews WHERE is_correct IS NOT NULL GROUP BY 1"),
+        "disagreements": (
+            "SELECT file_name, lower(field_name) AS field, count(*) AS reviews, "
+            "count(DISTINCT reviewer) AS reviewers, "
+            f"first(is_correct ORDER BY {latest}) AS latest_verdict "
+            "FROM field_reviews WHERE is_correct IS NOT NULL GROUP BY 1, 2 "
+            "HAVING bool_or(is_correct) AND NOT bool_and(is_correct)"),
+        "corrected_values": (
+            "WITH r AS (SELECT *, lower(field_name) AS field, row_number() OVER (PARTITION BY "
+            f"file_name, lower(field_name) ORDER BY {latest}) AS rn FROM field_reviews) "
+            "SELECT file_name, field, coalesce(corrected_value, extracted_value) AS final_value, "
+            "CASE WHEN corrected_value IS NOT NULL THEN 'corrected' ELSE 'confirmed' END "
+            "AS source, review_id FROM r "
+            "WHERE rn = 1 AND (corrected_value IS NOT NULL OR is_correct)"),
+        "reviewer_workload": (
+            "SELECT reviewer, count(*) AS reviews, count(corrected_value) AS corrections, "
+            "min(reviewed_at) AS first_review, max(reviewed_at) AS last_review, "
+            "count(DISTINCT CAST(reviewed_at AS DATE)) AS days_active "
+            "FROM field_reviews GROUP BY reviewer"),
+        "confidence_reliability": (
+            "WITH j AS (SELECT file_name, lower(field_name) AS field, is_correct "
+            "FROM field_reviews WHERE is_correct IS NOT NULL), "
+            f"rc AS ({confidences}), "
+            "a AS (SELECT file_name, field, count(*) AS n, count(c) AS nn, min(c) AS lo, "
+            "max(c) AS hi FROM rc GROUP BY file_name, field), "
+            "ok AS (SELECT file_name, field, lo AS confidence FROM a "
+            "WHERE n = nn AND lo = hi) "
+            "SELECT field, least(floor(confidence * 10), 9) / 10.0 AS band, count(*) AS reviews, "
+            "avg(confidence) AS mean_confidence, avg(CAST(is_correct AS DOUBLE)) AS accuracy "
+            "FROM j JOIN ok USING (file_name, field) GROUP BY 1, 2"),
+    }
+
+
+REVIEWS_SQL = _reviews_sql()

@@ -53,3 +53,36 @@ def review_coverage(records: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("n").isNotNull()).alias("reviewed_files"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("reviews"))
+
+
+# DuckDB statements of the same rules; tests compare the plans above with them.
+def _runs_sql() -> dict[str, str]:
+    from vetline.operators.validation import TAGGED_RECORDS_SQL
+    return {
+        "current_state": (
+            "SELECT run_id, CASE WHEN bool_or(run_state = 'failed') THEN 'failed' "
+            "WHEN bool_or(run_state = 'completed') THEN 'completed' ELSE max(run_state) END "
+            "AS run_state, min(started_at) AS started_at, max(finished_at) AS finished_at, "
+            "count(*) AS events FROM extraction_runs GROUP BY run_id"),
+        "orphan_records": (
+            "SELECT run_id, count(*) AS records FROM extraction_records WHERE run_id IS NULL "
+            "OR run_id NOT IN (SELECT run_id FROM extraction_runs WHERE run_id IS NOT NULL) "
+            "GROUP BY run_id"),
+        "quality_trend": (
+            f"WITH {TAGGED_RECORDS_SQL}, c AS (SELECT run_id, count(*) AS records, "
+            "count(*) FILTER (WHERE validation_status = 'VALID') AS valid FROM tagged "
+            "GROUP BY run_id), s AS (SELECT run_id, min(started_at) AS started_at "
+            "FROM extraction_runs GROUP BY run_id) "
+            "SELECT c.run_id, s.started_at, records, valid, records - valid AS invalid, "
+            "round_even(100.0 * valid / records, 2) AS valid_pct "
+            "FROM c LEFT JOIN s ON c.run_id = s.run_id"),
+        "review_coverage": (
+            "WITH f AS (SELECT DISTINCT run_id, file_name FROM extraction_records), "
+            "n AS (SELECT file_name, count(*) AS n FROM field_reviews GROUP BY file_name) "
+            "SELECT run_id, count(DISTINCT f.file_name) AS files, "
+            "count(n.n) AS reviewed_files, coalesce(sum(n.n), 0) AS reviews "
+            "FROM f LEFT JOIN n ON f.file_name = n.file_name GROUP BY run_id"),
+    }
+
+
+RUNS_SQL = _runs_sql()
