@@ -61,3 +61,33 @@ def raw_document_rows(documents: DataFrame) -> DataFrame:
     return documents.select(
         "doc_path", "file_name", extension("file_name").alias("source_format"),
         F.length("content").cast("long").alias("size_bytes"), "content")
+
+
+# DuckDB statements of the same rules; tests compare the plans above with them.
+_SQL_DATA_FILE = "length > 0 AND NOT regexp_matches(path, '(^|/)[_.]')"
+_SQL_LAST = "regexp_extract(path, '[^/]*$')"
+
+STORAGE_SQL = {
+    "data_files": f"SELECT zone, path, length FROM storage_inventory WHERE {_SQL_DATA_FILE}",
+    "zone_usage": (
+        "SELECT zone, count(*) AS files, sum(length) AS bytes FROM storage_inventory "
+        f"WHERE {_SQL_DATA_FILE} GROUP BY zone"),
+    "landing_health": (
+        "SELECT zone, count(*) AS total_files, "
+        f"count(*) FILTER (WHERE {_SQL_LAST} = '_SUCCESS') AS success_markers, "
+        "count(*) FILTER (WHERE list_contains(string_split(path, '/'), '_temporary')) "
+        "AS temporary_files, "
+        f"count(*) FILTER (WHERE starts_with({_SQL_LAST}, '.') AND ends_with({_SQL_LAST}, '.crc')) "
+        "AS crc_files, count(*) FILTER (WHERE length = 0) AS empty_files "
+        "FROM storage_inventory GROUP BY zone"),
+    "growth_by_month": (
+        "SELECT zone, CAST(date_trunc('month', modified_at) AS DATE) AS month, "
+        "count(*) AS files, sum(length) AS bytes FROM storage_inventory "
+        f"WHERE {_SQL_DATA_FILE} GROUP BY 1, 2"),
+    "document_size_profile": (
+        "SELECT CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, "
+        "'[^.]*$')) END AS extension, count(*) AS documents, "
+        "count(*) FILTER (WHERE size_bytes = 0) AS empty, sum(size_bytes) AS total_bytes, "
+        "max(size_bytes) AS max_bytes, avg(size_bytes) AS avg_bytes "
+        "FROM source_documents GROUP BY 1"),
+}
