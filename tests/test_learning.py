@@ -153,9 +153,11 @@ def test_calibration_beats_raw_confidence_on_held_out_records(spark, sf01):
 
 # Error classifier -----------------------------------------------------------------------
 
-def test_error_classifier_scores_every_judged_review_and_ranks_held_out_errors(spark, sf01):
+def test_error_classifier_scores_every_judged_review_and_ranks_held_out_errors(
+        spark, sf01, scratch_dir):
     reviews, records = sf01
-    scored = learning.field_error_predictions(reviews, records).cache()
+    scored = learning.field_error_predictions(reviews, records,
+                                              model_dir=scratch_dir).cache()
     fields = F.array(*[F.lit(f) for f in DEFAULT_SPEC.required])
     judged = reviews.filter(F.col("is_correct").isNotNull()
                             & F.array_contains(fields, F.lower("field_name")))

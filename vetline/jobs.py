@@ -487,7 +487,8 @@ def confidence_calibration(spark: SparkSession, base: str) -> DataFrame:
 def field_error_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Judged reviews scored by a classifier of wrong values trained outside the holdout."""
     return _plan("learning").field_error_predictions(
-        read_table(spark, base, "field_reviews"), _records(spark, base))
+        read_table(spark, base, "field_reviews"), _records(spark, base),
+        model_dir=f"{_out(spark, 'field_error_classifier')}/models")
 
 
 def review_correction_suggest(spark: SparkSession, base: str) -> DataFrame:

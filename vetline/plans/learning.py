@@ -14,6 +14,7 @@ count, reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -218,24 +219,37 @@ def _class_weights(train: DataFrame) -> DataFrame:
                             .otherwise(F.lit(n / (2.0 * (n - w)))))
 
 
-def fit_error_classifier(features: DataFrame) -> PipelineModel:
+def fit_error_classifier(features: DataFrame, model_dir: str | None = None) -> PipelineModel:
     """Fits the pipeline on `features`. The weighted training rows are cached for the
-    fit, since every optimiser iteration is a pass over them, and released afterwards."""
+    fit, since every optimiser iteration is a pass over them, and released afterwards.
+
+    With `model_dir`, the fitted model is saved in a new folder below it and read back.
+    The stored model is what later runs can reuse, and scoring with it ships no training
+    summary to the executors (the summary refers to the session, which cannot be
+    serialised once the session has recorded observed metrics).
+    """
     train = _class_weights(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return error_classifier_pipeline().fit(train)
+        model = error_classifier_pipeline().fit(train)
     finally:
         train.unpersist()
+    if model_dir is None:
+        return model
+    path = f"{model_dir.rstrip('/')}/model-{uuid.uuid4().hex}"
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def field_error_predictions(reviews: DataFrame, records: DataFrame,
-                            spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
+                            spec: RecordSpec = DEFAULT_SPEC,
+                            model_dir: str | None = None) -> DataFrame:
     """Every judged review, scored by a classifier trained on the records outside the
     held-out bucket: review_id, file_name, field, model, confidence, holdout, wrong (the
-    reviewer's label), p_wrong and predicted_wrong."""
+    reviewer's label), p_wrong and predicted_wrong. The model is kept below `model_dir`
+    when one is given (see `fit_error_classifier`)."""
     features = error_features(judged_fields(reviews, records, spec)).withColumn(
         "holdout", _file_bucket(HOLDOUT_BUCKETS) == 0)
-    model = fit_error_classifier(features.filter(~F.col("holdout")))
+    model = fit_error_classifier(features.filter(~F.col("holdout")), model_dir)
     scored = model.transform(features)
     return scored.select(
         "review_id", "file_name", "field", "model", "confidence", "holdout",
