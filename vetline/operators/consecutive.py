@@ -30,12 +30,12 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     local = ranged.withColumn("_prev", F.lag(F.struct(*values)).over(w))
 
     tails = ranged.groupBy("_part").agg(
-        F.max(F.struct(*sort_cols, F.struct(*values).alias("v"))).alias("_tail"))
+        F.max(F.struct(*sort_cols, F.struct(*values).alias("_values"))).alias("_tail"))
     tails = tails.select(
         "_part",
         F.lag("_tail").over(Window.orderBy("_part")).alias("_before"))
     # One row per partition: small by construction, so it is broadcast.
     joined = local.join(F.broadcast(tails), "_part", "left")
-    carried = F.when(F.col(f"_before.{key}") == F.col(key), F.col("_before.v"))
+    carried = F.when(F.col(f"_before.{key}") == F.col(key), F.col("_before._values"))
     out = joined.withColumn("previous", F.coalesce(F.col("_prev"), carried))
     return out.drop("_part", "_prev", "_before")
