@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,8 @@ from vetline.llm.tokenizer_files import added_tokens, load_tokenizer, share_toke
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 END_ID = 0
-#: Word encodings a worker remembers before it starts afresh; about 250 MB.
-CACHED_WORDS = 1_000_000
+#: Word encodings a worker remembers before it starts afresh; about 400 MB.
+CACHED_WORDS = 2_000_000
 #: Sequence ids a task can hand out.
 IDS_PER_TASK = 1 << 32
 
@@ -102,7 +103,11 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, lowered.replace(b"\n", b" ").split(b" ")))
 
 
-_encoders: dict[int, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder for a tokenizer definition; its cache serves all later tasks."""
+    return WordEncoder(load_tokenizer(definition))
+
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long,"
                 " sequence_id long, offset long")
@@ -122,11 +127,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str,
     end = np.array([END_ID], "<u4").tobytes()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = id(definition.value)
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = WordEncoder(load_tokenizer(definition.value))
-        encode = _encoders[key].encode
+        encode = word_encoder(definition.value).encode
         bins = BestFit(sequence_tokens, open_sequences,
                        TaskContext.get().partitionId() * IDS_PER_TASK)
         for rows in batches:
