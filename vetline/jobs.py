@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vetline.operators.validation import curated, quarantined, tagged_records
 from vetline.plans import reports
 from vetline.sources import read_table
+from vetline.sources.tables import table_path
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -358,6 +359,12 @@ def _out(spark: SparkSession, job: str) -> str:
     return job_root(spark, job)
 
 
+def _source_out(spark: SparkSession, job: str, base: str) -> str:
+    """Output folder of a job that keeps a table or progress for each source folder."""
+    import hashlib
+    return _out(spark, f"{job}/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def validate_and_route_extractions(spark: SparkSession, base: str) -> DataFrame:
     """Validates every record, writes curated, quarantine and metrics outputs, registers
     the tables and returns the four metric rows."""
@@ -401,25 +408,22 @@ def business_extract_workbooks(spark: SparkSession, base: str) -> DataFrame:
 def curated_contract_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges each contract's latest valid record into the curated contract table."""
     return _plan("exports").upsert_curated_contracts(
-        _records(spark, base), f"{_out(spark, 'curated_contract_upsert')}/curated/contracts")
+        _records(spark, base), f"{_source_out(spark, 'curated_contract_upsert', base)}/curated/contracts")
 
 
 # Streaming jobs ---------------------------------------------------------------------
-# Each streams the table's file from the folder, so new files landing there are picked
-# up by the next start; progress lives in a checkpoint kept per source folder.
+# Each streams the whole table, so part files that land there later are picked up by the
+# next start; progress lives in a checkpoint kept per source folder.
 
 def _stream_paths(spark: SparkSession, job: str, base: str):
-    import hashlib
-
     from vetline.streaming import StreamPaths
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    root = _out(spark, f"{job}/{tag}")
+    root = _source_out(spark, job, base)
     return StreamPaths(f"{root}/output", f"{root}/checkpoint")
 
 
 def _record_stream(spark: SparkSession, base: str):
-    from vetline.streaming import record_stream
-    return record_stream(spark, base, glob="extraction_records.parquet")
+    from vetline.streaming import record_stream, stream_location
+    return record_stream(spark, *stream_location(spark, table_path(base, "extraction_records")))
 
 
 def stream_validate_extractions(spark: SparkSession, base: str) -> DataFrame:
@@ -459,8 +463,9 @@ def stream_field_fill_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_raw_document_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Lands new raw documents in the raw-zone table as they appear."""
-    from vetline.streaming import document_stream, raw_document_ingest
-    return raw_document_ingest(document_stream(spark, base, glob="source_documents.parquet"),
+    from vetline.streaming import document_stream, raw_document_ingest, stream_location
+    source = stream_location(spark, table_path(base, "source_documents"))
+    return raw_document_ingest(document_stream(spark, *source),
                                _stream_paths(spark, "stream_raw_document_ingest", base))
 
 

@@ -5,7 +5,9 @@ are range-partitioned on (key, order...), so a hot key is cut into consecutive r
 over many tasks. Each task's window finds predecessors inside its range; the only rows
 left without one are the first row of each key in each partition, whose predecessor is
 the last row of the nearest earlier non-empty partition when that row has the same key.
-Those partition tails are one row per partition, a size bounded by the partition count.
+Those partition tails are one row per partition, a size bounded by the partition count. The
+ranges are drawn from a sample, so the partitioned rows are saved once and both steps read
+the saved copy.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetline.operators.lineage import LineageCutter
+
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
@@ -26,6 +30,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     sort_cols = [key, *order]
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols])
               .withColumn("_part", F.spark_partition_id()))
+    with LineageCutter(spark, "consecutive") as cut:
+        ranged = cut(ranged, keep=True)
     w = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn("_prev", F.lag(F.struct(*values)).over(w))
 

@@ -1,15 +1,13 @@
 """Deliveries: raw-zone ingest, the per-run quality summary, the flat CSV, the business
 extract workbooks and the curated contract table kept up to date by upserts.
 
-The upserted table is a series of Parquet snapshots below one folder plus a small pointer
-naming the current one. A merge reads the current snapshot, writes the next one beside it
-and only then moves the pointer, so a failed run leaves the previous table in place and a
-retry simply rewrites the unpublished snapshot.
+The upserted table is a series of snapshots (see `vetline.sinks.snapshots`). A merge reads the
+current one and writes the next beside it, so a failed run leaves the table in place and a
+retry rewrites the unfinished snapshot.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +16,7 @@ from vetline.operators.validation import flatten
 from vetline.plans import contracts, quality, storage
 from vetline.functions.values import join_list
 from vetline.sinks.files import write_flat_csv, write_json, write_parquet
+from vetline.sinks.snapshots import newest_snapshot, snapshot_path
 from vetline.sinks.workbooks import export_workbooks
 from vetline.spec import DEFAULT_SPEC, FLAT_COLUMNS, RecordSpec
 
@@ -30,9 +29,6 @@ QUALITY_SUMMARY_SCHEMA = T.StructType([
     T.StructField("field_fill_rate", T.MapType(T.StringType(), T.DoubleType())),
 ])
 
-_POINTER_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
-
-
 def ingest_raw(documents: DataFrame, dest: str) -> DataFrame:
     """Writes the raw-zone table (path, name, format, size, bytes) and returns it as read."""
     write_parquet(storage.raw_document_rows(documents), dest)
@@ -77,21 +73,9 @@ def export_business_workbooks(records: DataFrame, dest: str, spec: RecordSpec =
                             order_by="file_name", max_rows=max_rows)
 
 
-def _current_version(spark: SparkSession, table_root: str) -> int | None:
-    try:
-        row = spark.read.schema(_POINTER_SCHEMA).json(f"{table_root}/_current").first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["version"]
-
-
-def snapshot_path(table_root: str, version: int) -> str:
-    return f"{table_root}/snapshot={version:08d}"
-
-
 def read_curated_contracts(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The published table, or None before the first upsert."""
-    version = _current_version(spark, table_root)
+    version = newest_snapshot(spark, table_root)
     if version is None:
         return None
     return spark.read.parquet(snapshot_path(table_root, version)).select(*UPSERT_COLUMNS)
@@ -106,7 +90,7 @@ def upsert_curated_contracts(records: DataFrame, table_root: str) -> DataFrame:
     keys absent from the batch stay. Returns the table as published."""
     spark = records.sparkSession
     batch = contracts.latest_curated(records).select(*UPSERT_COLUMNS, "file_name")
-    version = _current_version(spark, table_root)
+    version = newest_snapshot(spark, table_root)
     existing = (None if version is None
                 else spark.read.parquet(snapshot_path(table_root, version)))
     # Snapshots keep file_name, the second part of the (landed_at, file_name) pick, so a
@@ -114,8 +98,6 @@ def upsert_curated_contracts(records: DataFrame, table_root: str) -> DataFrame:
     merged = contracts.merge_latest(existing, batch)
     nxt = 1 if version is None else version + 1
     write_parquet(merged.select(*UPSERT_COLUMNS, "file_name"), snapshot_path(table_root, nxt))
-    (spark.createDataFrame([(nxt,)], _POINTER_SCHEMA).repartition(1)
-     .write.mode("overwrite").json(f"{table_root}/_current"))
     return spark.read.parquet(snapshot_path(table_root, nxt)).select(*UPSERT_COLUMNS)
 
 

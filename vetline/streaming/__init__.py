@@ -11,8 +11,8 @@ and a long-running job.
 from vetline.streaming.jobs import (StreamPaths, field_fill_windows, latest_file_versions,
                                     quarantine_alerts, raw_document_ingest,
                                     run_quality_windows, validate_stream)
-from vetline.streaming.sources import document_stream, record_stream
+from vetline.streaming.sources import document_stream, record_stream, stream_location
 
 __all__ = ["StreamPaths", "document_stream", "field_fill_windows", "latest_file_versions",
            "quarantine_alerts", "raw_document_ingest", "record_stream", "run_quality_windows",
-           "validate_stream"]
+           "stream_location", "validate_stream"]

@@ -1,8 +1,7 @@
 """Streaming validation, windowed quality counts, alerts, file deduplication and ingest.
 
-State stays small where Spark keeps it: hour and day windows (one row per window), runs
-(one row per run) and landing files (one row per file, in the state store, which spills
-to disk). No window has a watermark, because late records must still count in their own
+State stays small where Spark keeps it: hour and day windows (one row per window) and runs
+(one row per run); the latest version of each landing file is kept in a table instead. No window has a watermark, because late records must still count in their own
 window; the window count grows with the time span covered, not with the data.
 
 Per-batch sinks write `<folder>/batch=<id>` in overwrite mode. A batch replayed after a
@@ -23,6 +22,7 @@ from vetline.operators.fields import field_rows
 from vetline.operators.latest import latest_by
 from vetline.operators.validation import (INVALID, VALID, curated, field_filled,
                                           quarantined, record_is_valid, tagged_records)
+from vetline.sinks.snapshots import newest_snapshot, snapshot_path
 from vetline.spec import DEFAULT_SPEC, FLAT_COLUMNS, RecordSpec
 
 
@@ -45,12 +45,6 @@ def _run(writer, trigger_seconds: int | None):
     return query
 
 
-def _per_batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
-
-
 def _read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet rows below `path`, or no rows when nothing was written there yet."""
     try:
@@ -161,7 +155,8 @@ def field_fill_windows(records: DataFrame, paths: StreamPaths,
     agg = (records.groupBy(F.window("landed_at", "1 day").alias("w"))
            .agg(F.count(F.lit(1)).alias("records"),
                 *[F.count_if(field_filled(f, spec)).alias(f"filled__{f}") for f in spec.required])
-           .withColumn("day", F.to_date(F.col("w.start"))).drop("w"))
+           .withColumn("day", F.date_from_unix_date(  # the UTC day, whatever the session's zone
+               F.floor(F.unix_seconds("w.start") / 86400).cast("int"))).drop("w"))
     target = _complete_table(agg, paths, trigger_seconds)
     wide_schema = T.StructType(
         [T.StructField("records", T.LongType())]
@@ -244,33 +239,31 @@ LATEST_FILE_COLUMNS = ("file_name", "run_id", "landed_at", "contract_id", "broke
 
 def latest_file_versions(records: DataFrame, paths: StreamPaths,
                          trigger_seconds: int | None = None) -> DataFrame:
-    """Keeps each landing file's latest delivery: greatest landed_at, then greatest broker
-    (NULL smallest), then the remaining columns so exact copies collapse.
+    """Keeps a table of each landing file's latest delivery: greatest landed_at, then greatest
+    broker (NULL smallest), then the remaining columns so exact copies collapse.
 
-    The state store holds one packed row per file; each batch appends the files it
-    changed, and the table is their latest row per file.
+    Each batch is merged into the table and published as a new snapshot, numbered by the
+    batch. The stream holds no state of its own, however many files there are, and a batch
+    replayed after a failure merges into the same earlier snapshot again.
     """
-    rows = records.select("file_name", "landed_at", F.col("fields.broker").alias("broker"),
-                          "run_id", F.col("fields.contract_id").alias("contract_id"),
-                          "extraction_status")
-    order = ["landed_at", "broker"]
-    packed = F.struct(*[F.col(c) for c in order + ["run_id", "contract_id",
-                                                    "extraction_status"]])
-    agg = rows.groupBy("file_name").agg(F.max(packed).alias("v")).select(
-        "file_name", *[F.col(f"v.{c}").alias(c)
-                       for c in ("landed_at", "broker", "run_id", "contract_id",
-                                 "extraction_status")])
-    updates = f"{paths.output}/updates"
-    _run(agg.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates))
-         .option("checkpointLocation", paths.checkpoint), trigger_seconds)
-    schema = T.StructType([T.StructField("file_name", T.StringType()),
-                           T.StructField("landed_at", T.TimestampType()),
-                           T.StructField("broker", T.StringType()),
-                           T.StructField("run_id", T.StringType()),
-                           T.StructField("contract_id", T.StringType()),
-                           T.StructField("extraction_status", T.StringType())])
-    latest = latest_by(_batches(records.sparkSession, updates, schema), ["file_name"], order)
-    return latest.select(*LATEST_FILE_COLUMNS)
+    spark, table = records.sparkSession, f"{paths.output}/files"
+    rows = records.select("file_name", "run_id", "landed_at",
+                          F.col("fields.contract_id").alias("contract_id"),
+                          F.col("fields.broker").alias("broker"), "extraction_status")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = newest_snapshot(spark, table, below=batch_id)
+        if earlier is not None:
+            batch = batch.unionByName(spark.read.parquet(snapshot_path(table, earlier)))
+        latest = latest_by(batch, ["file_name"], ["landed_at", "broker"])
+        latest.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+
+    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint),
+         trigger_seconds)
+    current = newest_snapshot(spark, table)
+    if current is None:
+        return spark.createDataFrame([], rows.schema).select(*LATEST_FILE_COLUMNS)
+    return spark.read.parquet(snapshot_path(table, current)).select(*LATEST_FILE_COLUMNS)
 
 
 # Raw documents -----------------------------------------------------------------------
