@@ -372,6 +372,24 @@ def validate_and_route_extractions(spark: SparkSession, base: str) -> DataFrame:
                                                 _out(spark, "validate_and_route"))
 
 
+def validate_landed_json(spark: SparkSession, base: str) -> DataFrame:
+    """Validates and routes the records in landed JSON files; returns all of them."""
+    return _plan("pipeline").validate_landed_json(
+        read_table(spark, base, "landed_json"), _source_out(spark, "validate_landed_json", base),
+        db="vetline_landed")
+
+
+def run_sla_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Runs that landed late or failed validation more often than the service level allows."""
+    return _plan("runs").sla_breaches(_records(spark, base))
+
+
+def flag_review_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """Every flagged field with the review that answered it."""
+    return _plan("reviews").flag_turnaround(read_table(spark, base, "field_flags"),
+                                            read_table(spark, base, "field_reviews"))
+
+
 def catalog_report_run(spark: SparkSession, base: str) -> DataFrame:
     """Writes the routed outputs, then registers the tables over them and runs the nine
     standard reports in one plan."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetline.operators.fields import field_rows
@@ -23,6 +23,26 @@ def accuracy_by_field(reviews: DataFrame) -> DataFrame:
         (F.count_if("is_correct") / F.count(F.lit(1))).alias("accuracy"))
 
 
+def flag_turnaround(flags: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every flag with the earliest review of its record field at or after it, and the hours it
+    waited; NULL while no review has answered it. Flags and reviews of a field are read in time
+    order together, so their pairs are never formed."""
+    asked = flags.select("file_name", _field().alias("field"), F.col("flagged_at").alias("at"),
+                         "flag_id", F.lit(None).cast("long").alias("review_id"))
+    answered = reviews.select("file_name", _field().alias("field"), F.col("reviewed_at").alias("at"),
+                              F.lit(None).cast("long").alias("flag_id"), "review_id")
+    # A flag has no review_id and so comes before the reviews of the same moment.
+    later = (Window.partitionBy("file_name", "field").orderBy("at", F.asc_nulls_first("review_id"))
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    review = F.when(F.col("review_id").isNotNull(), F.struct("review_id", "at"))
+    events = asked.unionByName(answered).withColumn(
+        "next", F.first(review, ignorenulls=True).over(later))
+    wait = (F.unix_micros("next.at") - F.unix_micros("at")) / 3_600_000_000
+    return events.filter(F.col("flag_id").isNotNull()).select(
+        "flag_id", "file_name", "field", F.col("at").alias("flagged_at"), "next.review_id",
+        F.col("next.at").alias("reviewed_at"), wait.alias("wait_hours"))
+
+
 def disagreements(reviews: DataFrame) -> DataFrame:
     """Record fields judged both correct and wrong, with the latest verdict."""
     judged = reviews.filter(F.col("is_correct").isNotNull())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetline.operators.validation import record_is_valid
+from vetline.functions import strict_utc_timestamp
+from vetline.operators.validation import field_filled, record_is_valid
 from vetline.spec import DEFAULT_SPEC, RecordSpec
 
 
@@ -29,6 +30,27 @@ def orphan_records(records: DataFrame, runs: DataFrame) -> DataFrame:
     return orphans.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
 
 
+def sla_breaches(records: DataFrame, max_delay_hours: float = 24.0, max_late_share: float = 0.05,
+                 max_invalid_share: float = 0.25, spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
+    """Runs whose records landed late, or were invalid, more often than allowed, with the
+    fields that fail in them, most failures first. A record is late when it landed more than
+    `max_delay_hours` after a well-formed extraction time."""
+    delay = F.unix_micros("landed_at") - F.unix_micros(strict_utc_timestamp("extracted_at"))
+    counts = records.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(delay > max_delay_hours * 3_600_000_000).alias("late"),
+        F.count_if(~record_is_valid(spec)).alias("invalid"),
+        *[F.count_if(~field_filled(f, spec)).alias(f"failed__{f}") for f in spec.required])
+    failures = F.array_sort(F.array(*[
+        F.struct((-F.col(f"failed__{f}")).alias("n"), F.lit(i).alias("place"), F.lit(f).alias("field"))
+        for i, f in enumerate(spec.required)]))
+    worst = F.transform(F.filter(failures, lambda x: x["n"] < 0), lambda x: x["field"])
+    late, invalid = F.col("late") / F.col("records"), F.col("invalid") / F.col("records")
+    return counts.filter((late > max_late_share) | (invalid > max_invalid_share)).select(
+        "run_id", "records", "late", "invalid", late.alias("late_share"),
+        invalid.alias("invalid_share"), worst.alias("worst_fields"))
+
+
 def quality_trend(records: DataFrame, runs: DataFrame,
                   spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
     """Per run id of the records: its earliest logged start and the validity counts."""

@@ -157,6 +157,20 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("reviewed_at", T.TimestampType()),
 ])
 
+FLAG_SCHEMA = T.StructType([
+    T.StructField("flag_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("field_name", T.StringType()),
+    T.StructField("flagged_at", T.TimestampType()),
+    T.StructField("raised_by", T.StringType()),
+])
+
+LANDED_JSON_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 INVENTORY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("zone", T.StringType()),
@@ -182,6 +196,8 @@ TABLE_SCHEMAS = {
     "field_reviews": REVIEW_SCHEMA,
     "storage_inventory": INVENTORY_SCHEMA,
     "field_spec": FIELD_SPEC_SCHEMA,
+    "field_flags": FLAG_SCHEMA,
+    "landed_json": LANDED_JSON_SCHEMA,
 }
 
 # Storage zones below one base URI.
