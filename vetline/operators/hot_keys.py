@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARE = 1000
+#: Rows that one task joins easily; in a table no larger than this no key needs spreading.
+TASK_ROWS = 200_000
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count: str,
                  total: int) -> DataFrame:
     """`rows` joined with one row per key. `count` names the column of `per_key` that holds
     the key's number of rows, and `total` is the number of all rows or more."""
+    if total <= TASK_ROWS:
+        return rows.join(per_key, key)
     heavy = F.coalesce(F.col(count), F.lit(0)) * SHARE > total
     hot, usual = per_key.filter(heavy), per_key.filter(~heavy)
     spread = rows.join(F.broadcast(hot), key)
