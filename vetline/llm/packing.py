@@ -9,19 +9,20 @@ the piece's length. No shuffle is needed and a task's memory does not grow with
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vetline.llm.tokenizer_files import added_tokens, load_tokenizer, share_tokenizer, stem
+from vetline.llm.tokenizer_files import (LatinWords, added_tokens, load_tokenizer,
+                                         share_tokenizer, stem)
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
@@ -67,6 +68,10 @@ class BestFit:
         return sequence, self.capacity - space
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit bytes, word by word through a cache.
 
@@ -76,22 +81,23 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.latin = tokenizer, LatinWords(tokenizer)
         self.special = [s.encode() for s in added_tokens(tokenizer)]
 
     def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         text = word.decode()
         short = stem(text)
-        if short is text:
-            ids = self._ids(text)
+        if short is not text:
+            ids = self[short.encode()] + self[text[len(short):].encode()]
+        elif (found := self.latin.ids(text)) is not None:
+            ids = _packed(found)
         else:
-            ids = self[short.encode()] + self[word[-1:]]
+            ids = self._ids(text)
         self[word] = ids
         return ids
 
@@ -124,7 +130,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str,
     An empty table gives an empty result.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
-    end = np.array([END_ID], "<u4").tobytes()
+    end = _packed([END_ID])
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_encoder(definition.value).encode
