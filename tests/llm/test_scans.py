@@ -51,6 +51,21 @@ def test_masking_replaces_only_the_secrets(corpus):
     assert masked[3] == "#', token:abc" and masked[5] == "# and é #" and masked[6] == "#"
 
 
+def test_masking_removes_whole_private_keys(corpus):
+    # Made up: no real keys.
+    line, last = "MIIEabcdEFGH0123+/xy" * 3 + "Qw9z", "k3Y7abQ="
+    body = "\n".join([line] * 5000 + [last])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n"
+    texts = [f"a\n{begin}\n{body}\n{end}\nb", f"a {begin} {line} {last} {end} b",
+             f"a\n{begin}\n{headers}\n{line}\n{last}\n{end}\nb", f"a\n{begin}\n{body}\nThe end",
+             f"a\n{begin}\n{headers}\n{line}\n{last}", f"a\n{begin}\\n{line}\\n{last}\\n{end}\\nb",
+             f"{begin}\n{line}\n\nwell-known text\n{begin}\n{line}\n{end}", f"{begin} is a header."]
+    masked = [r.text for r in sorted(mask_secrets(corpus(texts), "#").collect())]
+    assert masked == ["a\n#\nb", "a # b", "a\n#\nb", "a\n#\nThe end", "a\n#", "a\n#\\nb",
+                      "#\n\nwell-known text\n#", "# is a header."]
+
+
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") == []
     assert trigram_query("ab(?:cd|xy)?") == []

@@ -40,7 +40,13 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("keyblock", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to the END line, or else over the lines of base64 that follow. Possessive repeats
+    # keep Java from recursing once per line.
+    Rule("keyblock", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                     r"(?:[^-]*+(?:-[^-]++)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+                     r"|(?:\s*+(?:Proc-Type|DEK-Info): \S++)*+"
+                     r"(?:(?:[^A-Za-z0-9+/=-]*+[A-Za-z0-9+/=]{20,}+)++"
+                     r"(?:\s++[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+)?)?)"),
     Rule("forge", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{15,}"),
     Rule("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
