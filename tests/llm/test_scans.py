@@ -100,6 +100,17 @@ def test_personal_data_equals_plain_expressions():
         assert [s for s in find_spans(text) if s[0] in BASE_KINDS] == plain_personal_data(text), text
 
 
+def test_ibans_with_letters_are_found_whole():
+    # Example numbers of no real accounts.
+    for iban in ("GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300", "NO93 8601 1117 947",
+                 "FR14 2004 1010 0505 0001 3M02 606", "de89-3704-0044-0532-0130-00",
+                 "MT84 MALT 0110 0001 2345 MTLC AST0 01S"):
+        for after in ("", ".", " and more", " 12 EUR"):
+            text = f"IBAN: {iban}{after}"
+            assert ("account", 6, 6 + len(iban)) in find_spans(text), text
+    assert find_spans("IBAN: GB83 WEST 1234 5698 7654 32") == []  # a wrong checksum
+
+
 def test_personal_data_rows_and_digest(corpus):
     texts = [None, "", "x@y.zz", "see https://me:pw1@host/a", "IBAN: DE12 3456 7890 1234", "clean"]
     found = {r.doc_id: r for r in digest_spans(personal_data(corpus(texts)), BASE_KINDS).collect()}

@@ -9,8 +9,8 @@ Kinds of span:
 
 * email, ip, card (13 to 19 digits passing the Luhn check) and phone (+ and 9 to 15 digits);
 * login: user and password inside a URL (scheme://user:password@);
-* account: an identifier with at least 6 digits that follows a word such as "iban",
-  "account", "passport" or "ssn".
+* account: an identifier that follows a word such as "iban", "account", "passport" or
+  "ssn": an IBAN with a right checksum, or else a number with at least 6 digits.
 """
 
 from __future__ import annotations
@@ -36,8 +36,18 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
-_ACCOUNT = re.compile(r"(?:[ :#=.]|no|nr|number|nummer)*"
-                      r"((?:[A-Z]{2}[0-9]{2}[ -]?)?[0-9](?:[ -]?[0-9])+)", re.IGNORECASE)
+_BEFORE_ACCOUNT = r"(?:[ :#=.]|no|nr|number|nummer)*"
+_ACCOUNT = re.compile(_BEFORE_ACCOUNT + r"((?:[A-Z]{2}[0-9]{2}[ -]?)?[0-9](?:[ -]?[0-9])+)",
+                      re.IGNORECASE)
+_IBAN = re.compile(_BEFORE_ACCOUNT + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})",
+                   re.IGNORECASE | re.ASCII)
+#: Characters of an IBAN by country. Elsewhere the longest one with a right checksum counts.
+_IBAN_LENGTHS = {word[:2]: int(word[2:]) for word in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 "
+    "EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 "
+    "IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 "
+    "NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 "
+    "TN24 TR26 UA29 VA22 VG24 XK20").split()}
 
 Span = tuple[str, int, int]
 
@@ -89,7 +99,23 @@ def _login(text: str, at: int, done: int) -> tuple[list[Span], int]:
     return ([("login", at + 1, match.end())], match.end()) if match else ([], done)
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN from `start` ends, at `end` at most: its characters end a word and, the
+    first four moved to the back and letters read as 10 to 35, leave 1 when divided by 97."""
+    places = [i for i in range(start, end) if text[i].isalnum()]
+    known = _IBAN_LENGTHS.get(text[start:start + 2].upper())
+    for length in [known] if known else range(len(places), 14, -1):
+        if length <= len(places) and not text[places[length - 1] + 1:places[length - 1] + 2].isalnum():
+            letters = [text[i] for i in places[4:length] + places[:4]]
+            if int("".join(str(int(c, 36)) for c in letters)) % 97 == 1:
+                return places[length - 1] + 1
+    return None
+
+
 def _account(text: str, at: int, done: int) -> tuple[list[Span], int]:
+    iban = _IBAN.match(text, at + 1)
+    if iban and iban.start(1) >= done and (end := _iban_end(text, *iban.span(1))):
+        return [("account", iban.start(1), end)], end
     match = _ACCOUNT.match(text, at + 1)
     if match and match.start(1) >= done and len(_digits(match[1])) >= 6:
         return [("account", match.start(1), match.end(1))], match.end(1)
