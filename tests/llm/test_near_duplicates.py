@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
-from vetline.llm.embedding_dups import near_embeddings
+from vetline.llm.embedding_dups import Plan, _links, near_embeddings
 from vetline.llm.simhash import hamming_links, near_duplicates, simhash
 from vetline.operators.components import connected_components
 
@@ -82,5 +83,14 @@ def test_near_embeddings_match_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("sorts", [100, 128, 300])
+def test_closest_vectors_are_linked_by_any_number_of_sorts(sorts):
+    vector = np.random.default_rng(2).standard_normal(16)
+    rows = pd.DataFrame({"id": [4, 9], "copies": 1, "side": False,
+                         "embedding": [vector, vector + 1e-9]})
+    found = _links(rows, 0, False, Plan(sorts, 0, 1.0, 2), 0.9)
+    assert found.to_dict("list") == {"id": [4, 9], "links": [1, 1], "least": [4, 4]}
+
+
 def test_near_embeddings_of_an_empty_table(spark):
     assert near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -107,7 +107,7 @@ def _links(rows: pd.DataFrame, sort: int, two_blocks: bool, plan: Plan,
         here &= np.arange(at, end)[None] > np.arange(at, last)[:, None]
         if two_blocks:
             here &= side[at:last, None] != side[None, at:end]
-        count = np.zeros(here.shape, np.int8)
+        count = np.zeros(here.shape, np.int16)
         for other in range(plan.sorts):
             hit = cells[at:last, None, other] == cells[None, at:end, other]
             hit &= np.abs(places[at:last, None, other] - places[None, at:end, other]) <= plan.window
