@@ -11,6 +11,7 @@ from vetline.llm.decontamination import leaked_items, tile, without_leaks
 from vetline.llm.importance import importance_sample, keep_sampled, kth_largest
 from vetline.llm.page_layouts import made_up_pages
 from vetline.llm.page_text import default_model, extract_text, main_texts
+from vetline.llm.page_tree import PageTree
 
 LABELS = "doc_id long, quality int, toxic int"
 WORDS = [f"word{i}" for i in range(200)]
@@ -87,6 +88,20 @@ def test_page_text_of_one_page_and_of_odd_ones(spark):
     assert found[2] == found[3] == found[5] == ""
 
 
+def test_text_after_an_open_head_is_read():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>x</script><noscript><p>n</noscript>"
+    for page in ("<h1>A</h1><p>One", "<img src=x><h1>A</h1><p>One", "<div>A</div>One",
+                 "A<p>One", "</head><h1>A</h1><p>One", "<body><h1>A</h1><p>One"):
+        assert [text for _, text in PageTree(head + page).blocks] == ["A", "One"], page
+
+
+def test_formulas_stay_in_their_paragraph():
+    html = ("<p>So <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn>"
+            "</msup></mrow><annotation encoding=application/x-tex>E=mc^2</annotation></semantics>"
+            "</math> holds.<p><math><mtable><mtr><mtd>1</mtd><mtd>2</mtd></mtr></mtable></math>")
+    assert [text for _, text in PageTree(html).blocks] == ["So E=mc2 holds.", "1 2"]
+
+
 def test_shards_are_balanced_and_their_places_have_no_gaps(spark, corpus, scratch_dir):
     rng = random.Random(9)
     documents = corpus([None, "", *("é" * rng.randint(0, 400) for _ in range(600))])

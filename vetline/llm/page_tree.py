@@ -9,11 +9,17 @@ from html.parser import HTMLParser
 import numpy as np
 
 #: Elements inside a line of text; all others begin and end blocks.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   # Formulas
+                   "annotation annotation-xml math menclose merror mfenced mfrac mi mmultiscripts "
+                   "mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics").split())
 #: Elements whose content is not part of a page's readable text.
 UNREAD = frozenset("script style noscript template head title svg canvas iframe object select "
-                   "textarea button math audio video".split())
+                   "textarea button audio video annotation annotation-xml mphantom".split())
+#: Elements that can stand in a page's head; any other one ends it, as does text.
+IN_HEAD = frozenset("html head base link meta title noscript noframes style script template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element of the key's kind ends an open one of the same kind, up to these ancestors.
 ENDS_PEER = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
@@ -90,6 +96,10 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self._open[-1][0] == "head":
+            self._pop_to("head")
+        if tag in ("mtr", "mtd"):
+            self._text.append(" ")
         if tag in VOID:
             if tag == "br":
                 self._text.append(" ")
@@ -120,6 +130,8 @@ class PageTree(HTMLParser):
         self._pop_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._pop_to("head")
         if not self._unread:
             self._text.append(data)
             if any(tag == "a" for tag, _ in self._open[-4:]):
