@@ -31,6 +31,19 @@ def test_quality_sample_separates_held_out_documents(spark, corpus):
     assert keep_sampled(documents, labels).columns == documents.columns
 
 
+def test_quality_sample_rejects_toxic_documents_of_good_quality(spark, corpus):
+    # Made up: "vile" and "foul" stand for toxic words in otherwise good texts.
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(WORDS, k=80)) for _ in range(400)]
+    texts[:100] = [f"{t} vile {t} foul" for t in texts[:100]]
+    labels = spark.createDataFrame([(i, 1, int(i < 100)) for i in range(0, 400, 2)]
+                                   + [(400, 0, 0), (401, 0, 0), (402, 0, 0), (403, 0, 0)], LABELS)
+    documents = corpus([*texts, *["!! ?? " * 80] * 4])
+    kept = {r.doc_id for r in importance_sample(documents, labels).filter("kept").collect()}
+    assert not kept & set(range(1, 100, 2))  # unlabelled
+    assert len(kept & set(range(101, 400, 2))) >= 140  # of 150
+
+
 def test_quality_sample_keeps_all_without_labels(spark, corpus):
     nothing = spark.createDataFrame([], LABELS)
     assert importance_sample(corpus(["a", None]), nothing).filter("kept").count() == 2

@@ -8,6 +8,10 @@ the largest keys are kept.
 
 The sample is as large as the part of the corpus that resembles the target. Where that ends
 is learned from labelled documents that the target model has not seen.
+
+Toxic documents read like good ones apart from a few words, so a mean over the text hides
+them. A third model counts the documents labelled toxic that hold each word, and documents
+are rejected by their few words that are most typical of toxic ones.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ TYPICAL_NGRAMS = 400
 NEUTRAL_NGRAMS = 50
 #: Rejecting a good document counts as much as keeping this many poor ones.
 GOOD_WEIGHT = 4.0
+#: A document's toxicity is the sum over this many of its words, the most toxic ones.
+TOXIC_WORDS = 3
 SEED = 17
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
@@ -45,17 +51,28 @@ def ngram_buckets(text: str) -> np.ndarray:
     return np.concatenate([single, single[:-1] * 31 + single[1:]]) % BUCKETS
 
 
+def _words(buckets: np.ndarray) -> np.ndarray:
+    """The different buckets of single words among a text's n-grams."""
+    return np.unique(buckets[:(len(buckets) + 1) // 2])
+
+
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per bucket that the task has seen: its count in all texts and in the target."""
-    corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """One row per bucket that the task has seen: its count in all texts and in the target, and
+    the number of all and of toxic documents with such a word."""
+    corpus, target, documents, toxic = np.zeros((4, BUCKETS), np.int64)
     for rows in batches:
-        for text, wanted in zip(rows["text"], rows["target"]):
-            found = np.bincount(ngram_buckets(text), minlength=BUCKETS)
+        for text, wanted, harmful in zip(rows["text"], rows["target"], rows["toxic"]):
+            buckets = ngram_buckets(text)
+            found, words = np.bincount(buckets, minlength=BUCKETS), _words(buckets)
             corpus += found
+            documents[words] += 1
             if wanted:
                 target += found
+            if harmful:
+                toxic[words] += 1
     seen = np.flatnonzero(corpus)
-    yield pd.DataFrame({"bucket": seen, "corpus": corpus[seen], "target": target[seen]})
+    yield pd.DataFrame({"bucket": seen, "corpus": corpus[seen], "target": target[seen],
+                        "documents": documents[seen], "toxic": toxic[seen]})
 
 
 def log_ratios(counts: pd.DataFrame) -> np.ndarray:
@@ -69,6 +86,22 @@ def log_ratios(counts: pd.DataFrame) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
 
 
+def toxic_ratios(counts: pd.DataFrame) -> np.ndarray:
+    """Log of toxic over corpus frequency for each bucket of words. The toxic count is lowered
+    by two standard deviations, so that words seen in few toxic documents prove nothing."""
+    ratios = np.zeros(BUCKETS)
+    if (total := counts["toxic"].sum()) > 0:
+        expected = counts["documents"] * (total / counts["documents"].sum())
+        sure = np.maximum(counts["toxic"] - 2 * np.sqrt(counts["toxic"]), 0)
+        ratios[counts["bucket"]] = np.log((sure + 0.5) / (expected + 0.5))
+    return np.maximum(ratios, 0)
+
+
+def toxicity(buckets: np.ndarray, ratios: np.ndarray) -> float:
+    """Sum of the largest toxic ratios among a text's different words."""
+    return float(np.sort(ratios[_words(buckets)])[-TOXIC_WORDS:].sum())
+
+
 def best_cut(good: np.ndarray, poor: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
     """The log weight from which on documents resemble the target, judged by labelled ones: the
     lowest of the best cuts, half way to the next weight below. Minus infinity if either label
@@ -106,45 +139,54 @@ def importance_sample(documents: DataFrame, labels: DataFrame,
 
     `labels` has (doc_id, quality, toxic); good documents have quality 1 and are not toxic,
     poor ones have quality 0. Up to `labelled_rows` of them are used: half, by a hash of
-    doc_id, form the target and the rest set the sample's size. Without usable labels every
-    document is kept. Null and empty texts have log weight 0. The draw depends on doc_id and
+    doc_id, form the models and the rest set the sample's size and the toxicity from which on
+    documents are rejected, whatever their weight. Without usable labels every document is
+    kept. Null and empty texts have log weight 0. The draw depends on doc_id and
     `seed` only. An empty table gives an empty result.
     """
     fits = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2)) == 0
-    usable = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
+    usable = labels.filter(
+        "doc_id is not null and (quality in (0, 1) or toxic = 1)").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows).select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"),
-        (F.col("quality") == 0).alias("poor"), fits.alias("fits"))
+        F.expr("quality <=> 0").alias("poor"), (F.col("toxic") == 1).alias("toxic"),
+        fits.alias("fits"))
     texts = documents.select(F.col("doc_id").cast("long"),
                              F.coalesce("text", F.lit("")).alias("text"))
     with LineageCutter(documents.sparkSession, "importance") as cut:
         chosen = cut(chosen)
         marked = texts.join(F.broadcast(chosen), "doc_id", "left")  # at most labelled_rows
-        counts = marked.select("text", F.coalesce(F.expr("good and fits"), F.lit(False))
-                               .alias("target")).mapInPandas(
-            _counts, "bucket long, corpus long, target long")
-        ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(
-            counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"),
-                                         F.sum("target").alias("target")).toPandas()))
+        columns = ("corpus", "target", "documents", "toxic")
+        counts = marked.select(
+            "text", F.expr("coalesce(good and fits, false)").alias("target"),
+            F.expr("coalesce(toxic and fits, false)").alias("toxic")).mapInPandas(
+            _counts, "bucket long, " + ", ".join(f"{c} long" for c in columns)).groupBy(
+            "bucket").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+        ratios = documents.sparkSession.sparkContext.broadcast(
+            (log_ratios(counts), toxic_ratios(counts)))
 
         def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            table = ratios.value
+            table, toxic = ratios.value
             for rows in batches:
-                found = map(ngram_buckets, rows["text"])
-                rows["log_weight"] = [TYPICAL_NGRAMS * table[b].sum() / (len(b) + NEUTRAL_NGRAMS)
-                                      for b in found]
-                yield rows[["doc_id", "log_weight"]]
+                found = [(TYPICAL_NGRAMS * table[b].sum() / (len(b) + NEUTRAL_NGRAMS),
+                          toxicity(b, toxic)) for b in map(ngram_buckets, rows["text"])]
+                rows["log_weight"], rows["toxicity"] = zip(*found) if found else ((), ())
+                yield rows[["doc_id", "log_weight", "toxicity"]]
 
         uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-        scored = cut(texts.mapInPandas(weighed, "doc_id long, log_weight double")
+        scored = cut(texts.mapInPandas(weighed, "doc_id long, log_weight double, toxicity double")
                      .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), keep=True)
         judged = scored.join(F.broadcast(chosen.filter("not fits")), "doc_id").toPandas()
     least = best_cut(judged["log_weight"][judged["good"]].to_numpy(),
                      judged["log_weight"][judged["poor"]].to_numpy())
-    size = scored.filter(F.col("log_weight") >= least).count()
-    threshold = kth_largest(scored, "key", size) if size else 0.0
-    return scored.select("doc_id", "log_weight", (F.col("key") >= threshold).alias("kept"))
+    mildest = best_cut(-judged["toxicity"][judged["good"]].to_numpy(),
+                       -judged["toxicity"][judged["toxic"]].to_numpy())
+    harmless = -F.col("toxicity") >= mildest
+    size = scored.filter(harmless & (F.col("log_weight") >= least)).count()
+    threshold = kth_largest(scored.filter(harmless), "key", size) if size else np.inf
+    return scored.select("doc_id", "log_weight",
+                         (harmless & (F.col("key") >= threshold)).alias("kept"))
 
 
 def keep_sampled(documents: DataFrame, labels: DataFrame) -> DataFrame:
