@@ -186,14 +186,7 @@ def _top(pairs):
     return {k: max(((c, v) for v, c in vs.items()))[::-1] for k, vs in counts.items()}
 
 
-def _expected_suggestions(rows, fold_of, min_support=2):
-    corr = [(fold_of[f], fld.lower(), ev, cv) for _, f, fld, ev, cv, _, _ in rows
-            if cv is not None and cv != ev]
-    exact = _top(((fo, fld, ev), cv) for fo, fld, ev, cv in corr if not _no_text(ev))
-    affix = _top(((fo, fld), (cv[:cv.find(ev)], cv[cv.find(ev) + len(ev):]))
-                 for fo, fld, ev, cv in corr if not _no_text(ev) and ev in cv)
-    fill = {k: v for k, v in _top(((fo, fld), cv) for fo, fld, ev, cv in corr
-                                  if _no_text(ev)).items() if v[1] >= min_support}
+def _expected_suggestions(rows, min_support=2):
     latest = {}
     for rid, f, fld, ev, cv, ok, m in rows:
         if ok is None:
@@ -202,17 +195,23 @@ def _expected_suggestions(rows, fold_of, min_support=2):
         if key not in latest or (m, rid) > latest[key][0]:
             latest[key] = ((m, rid), ev, cv, ok)
     out = {}
-    for (f, fld), ((_, rid), ev, cv, ok) in latest.items():
+    for (f, fld), ((minute, rid), ev, cv, ok) in latest.items():
         if ok:
             continue
-        other = 1 - fold_of[f]
-        if (other, fld, ev) in exact and not _no_text(ev):
-            value, method = exact[(other, fld, ev)][0], "exact"
-        elif not _no_text(ev) and (other, fld) in affix:
-            (p, s), _ = affix[(other, fld)]
+        corr = [(old, new) for _, _, g, old, new, _, m in rows
+                if g.lower() == fld and m < minute and new is not None and new != old]
+        exact = _top((old, new) for old, new in corr if not _no_text(old))
+        affix = _top((fld, (new[:new.find(old)], new[new.find(old) + len(old):]))
+                     for old, new in corr if not _no_text(old) and old in new)
+        fill = {k: v for k, v in _top((fld, new) for old, new in corr if _no_text(old)).items()
+                if v[1] >= min_support}
+        if ev in exact and not _no_text(ev):
+            value, method = exact[ev][0], "exact"
+        elif not _no_text(ev) and fld in affix:
+            (p, s), _ = affix[fld]
             value, method = p + ev + s, "affix"
-        elif _no_text(ev) and (other, fld) in fill:
-            value, method = fill[(other, fld)][0], "empty_fill"
+        elif _no_text(ev) and fld in fill:
+            value, method = fill[fld][0], "empty_fill"
         else:
             value, method = None, "none"
         out[(f, fld)] = (rid, value, method, cv, value is not None and value == cv)
@@ -247,15 +246,10 @@ def _made_up_correction_rows():
 def test_correction_suggestions_follow_their_rules(spark):
     rows = _made_up_correction_rows()
     df = _reviews(spark, rows)
-    files = sorted({r[1] for r in rows})
-    fold_of = {r.file_name: r.fold for r in spark.createDataFrame(
-        [(f,) for f in files], "file_name string").select(
-        "file_name", learning._file_bucket(learning.FOLDS).alias("fold")).collect()}
-    assert set(fold_of.values()) == {0, 1}
     got = {(r.file_name, r.field): (r.review_id, r.suggested_value, r.method,
                                     r.reviewer_value, r.matches)
            for r in learning.correction_suggestions(df).collect()}
-    want = _expected_suggestions(rows, fold_of)
+    want = _expected_suggestions(rows)
     assert got == want
     methods = {v[2] for v in got.values()}
     assert {"exact", "affix", "empty_fill"} <= methods

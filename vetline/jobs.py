@@ -515,5 +515,5 @@ def field_error_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_correction_suggest(spark: SparkSession, base: str) -> DataFrame:
-    """Suggested values for flagged fields, learned from other records' corrections."""
+    """Suggested values for flagged fields, learned from earlier corrections."""
     return _plan("learning").correction_suggestions(read_table(spark, base, "field_reviews"))

@@ -5,7 +5,7 @@
 * Field error classifier: a logistic regression predicting whether a reviewed value is
   wrong from its text, its confidence, its field and the extractor version.
 * Correction suggestions: for fields a reviewer flagged as wrong, a suggested value learned
-  from corrections reviewers made on other records.
+  from the corrections that reviewers made before.
 
 All training data is built with joins and group-bys over the whole review and record
 tables; only fitted models, whose size is bounded by the feature space and not by the row
@@ -23,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetline.operators.latest import latest_by
@@ -260,52 +260,48 @@ def field_error_predictions(reviews: DataFrame, records: DataFrame,
 
 # Correction suggestions ---------------------------------------------------------------
 
-FOLDS = 2
-
-
 def _corrections(reviews: DataFrame) -> DataFrame:
-    """Reviews whose correction differs from the extracted value, with the record's fold."""
+    """Reviews whose correction differs from the extracted value."""
     return (reviews.filter(F.col("corrected_value").isNotNull()
-                           & ~F.col("corrected_value").eqNullSafe(F.col("extracted_value")))
-            .select(_file_bucket(FOLDS).alias("fold"), F.lower("field_name").alias("field"),
+                           & ~F.col("corrected_value").eqNullSafe(F.col("extracted_value"))
+                           & F.col("field_name").isNotNull() & F.col("reviewed_at").isNotNull())
+            .select(F.lower("field_name").alias("field"), "reviewed_at",
                     "extracted_value", "corrected_value"))
 
 
-def _top(df: DataFrame, keys: Sequence[str], value: Sequence[str]) -> DataFrame:
-    """Per key, the most frequent `value` tuple (ties to the greatest tuple), its count
-    and the key's total. Counting is a partial aggregate, so a hot key stays cheap."""
-    counted = df.groupBy(*keys, *value).agg(F.count(F.lit(1)).alias("support"))
-    picked = counted.groupBy(*keys).agg(
-        F.max(F.struct("support", *value)).alias("_top"),
-        F.sum("support").alias("seen"))
-    return picked.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in value],
-                         F.col("_top.support").alias("support"), "seen")
-
-
-def correction_model(reviews: DataFrame, min_support: int = 2
-                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three tables learned per fold from the corrections of that fold's records:
+def _with_earlier_top(asked: DataFrame, seen: DataFrame, keys: Sequence[str],
+                      value: Sequence[str], name: str) -> DataFrame:
+    """Adds struct column `name` (support, *value): the most frequent `value` tuple among the
+    rows of `seen` with the same keys and an earlier reviewed_at, and its count; ties go to
+    the greatest tuple. NULL if there is none.
 
-    * exact: (fold, field, extracted_value) → most frequent corrected value;
-    * affix: (fold, field) → most frequent (prefix, suffix) that turns a value with text
-      into its correction, learned where the correction contains the value;
-    * empty: (fold, field) → most frequent correction of values without text, kept when
-      seen at least `min_support` times (a one-off replacement is not a pattern).
+    Counts only grow, so the top at any time is the greatest (running count, value) so far.
+    Running counts and tops are taken within each hour, and what earlier hours add comes from
+    one row per hour, so a key with very many rows is spread over many tasks.
     """
-    corr = _corrections(reviews)
-    has_text = ~_no_text(F.col("extracted_value"))
-    exact = _top(corr.filter(has_text), ["fold", "field", "extracted_value"],
-                 ["corrected_value"])
-    at = F.instr(F.col("corrected_value"), F.col("extracted_value"))
-    wrapped = corr.filter(has_text & (at > 0)).select(
-        "fold", "field",
-        F.substring(F.col("corrected_value"), F.lit(1), at - 1).alias("prefix"),
-        F.expr("substring(corrected_value, instr(corrected_value, extracted_value)"
-               " + length(extracted_value))").alias("suffix"))
-    affix = _top(wrapped, ["fold", "field"], ["prefix", "suffix"])
-    empty = _top(corr.filter(~has_text), ["fold", "field"], ["corrected_value"]).filter(
-        F.col("support") >= min_support)
-    return exact, affix, empty
+    at = F.unix_micros("reviewed_at")
+    hour = F.expr("unix_micros(reviewed_at) div 3600000000")
+    earlier = (Window.unboundedPreceding, -1)
+    counted = seen.groupBy(*keys, *value, hour.alias("_hour"), at.alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    before = counted.groupBy(*keys, *value, "_hour").agg(F.sum("_n").alias("_n")).select(
+        *keys, *value, "_hour", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*keys, *value).orderBy("_hour").rowsBetween(*earlier)),
+            F.lit(0)).alias("_before"))
+    within = F.sum("_n").over(Window.partitionBy(*keys, *value, "_hour").orderBy("_at"))
+    tops = counted.join(before, [*keys, *value, "_hour"]).select(
+        *keys, "_hour", "_at",
+        F.struct((F.col("_before") + within).alias("support"), *value).alias("_top"))
+    rows = asked.select("*", hour.alias("_hour"), at.alias("_at"), F.lit(True).alias("_asked")
+                        ).unionByName(tops, allowMissingColumns=True)
+    hours = rows.groupBy(*keys, "_hour").agg(F.max("_top").alias("_top")).select(
+        *keys, "_hour", F.max("_top").over(
+            Window.partitionBy(*keys).orderBy("_hour").rowsBetween(*earlier)).alias("_carried"))
+    local = F.max("_top").over(
+        Window.partitionBy(*keys, "_hour").orderBy("_at").rangeBetween(*earlier))
+    return (rows.withColumn("_local", local).filter("_asked")
+            .join(hours, [*keys, "_hour"], "left")
+            .select(*asked.columns, F.greatest("_local", "_carried").alias(name)))
 
 
 def flagged_fields(reviews: DataFrame) -> DataFrame:
@@ -316,44 +312,47 @@ def flagged_fields(reviews: DataFrame) -> DataFrame:
         "extracted_value", "corrected_value", "is_correct")
     latest = latest_by(judged, ["file_name", "field"], ["reviewed_at", "review_id"])
     return latest.filter(~F.col("is_correct")).select(
-        "file_name", "field", "review_id", "extracted_value",
+        "file_name", "field", "review_id", "reviewed_at", "extracted_value",
         F.col("corrected_value").alias("reviewer_value"))
 
 
 def correction_suggestions(reviews: DataFrame, min_support: int = 2) -> DataFrame:
-    """A suggestion for every flagged record field, learned only from corrections on
-    records of the other fold, so each suggestion is a held-out prediction and
-    `matches` measures how often it agrees with the reviewer.
-
-    The exact value map wins; values with text otherwise get the field's affix; values
-    without text get the field's usual replacement. Fields nothing applies to get a NULL
-    suggestion and method 'none'.
+    """A suggestion for every flagged record field, learned from all corrections reviewed
+    before it and from no later ones, so `matches` measures how often a suggestion made at
+    that time agrees with the reviewer.
+
+    * exact: the most frequent correction of the same value of the field wins;
+    * affix: other values with text get the field's most frequent (prefix, suffix), learned
+      where a correction contains the value;
+    * empty_fill: values without text get the field's most frequent correction of such
+      values, if seen at least `min_support` times (a one-off replacement is not a pattern).
+
+    Fields nothing applies to get a NULL suggestion and method 'none', as do flags without
+    a time.
     """
-    exact, affix, empty = correction_model(reviews, min_support)
-    other = F.lit(FOLDS - 1) - _file_bucket(FOLDS)
-    flagged = flagged_fields(reviews).withColumn("fold", other)
+    corrections = _corrections(reviews)
     has_text = ~_no_text(F.col("extracted_value"))
-    joined = (flagged
-              .join(exact.select("fold", "field", "extracted_value",
-                                 F.col("corrected_value").alias("exact_value"),
-                                 F.col("support").alias("exact_support")),
-                    ["fold", "field", "extracted_value"], "left")
-              .join(affix.select("fold", "field", "prefix", "suffix",
-                                 F.col("support").alias("affix_support")),
-                    ["fold", "field"], "left")
-              .join(empty.select("fold", "field", F.col("corrected_value").alias("fill"),
-                                 F.col("support").alias("fill_support")),
-                    ["fold", "field"], "left"))
-    use_exact = F.col("exact_value").isNotNull()
-    use_affix = ~use_exact & has_text & F.col("affix_support").isNotNull()
-    use_fill = ~use_exact & ~has_text & F.col("fill").isNotNull()
-    suggested = (F.when(use_exact, F.col("exact_value"))
-                 .when(use_affix, F.concat("prefix", "extracted_value", "suffix"))
-                 .when(use_fill, F.col("fill")))
+    at = F.instr(F.col("corrected_value"), F.col("extracted_value"))
+    wrapped = corrections.filter(has_text & (at > 0)).select(
+        "field", "reviewed_at",
+        F.substring(F.col("corrected_value"), F.lit(1), at - 1).alias("prefix"),
+        F.expr("substring(corrected_value, instr(corrected_value, extracted_value)"
+               " + length(extracted_value))").alias("suffix"))
+    joined = _with_earlier_top(flagged_fields(reviews), corrections.filter(has_text),
+                               ["field", "extracted_value"], ["corrected_value"], "exact")
+    joined = _with_earlier_top(joined, wrapped, ["field"], ["prefix", "suffix"], "affix")
+    joined = _with_earlier_top(joined, corrections.filter(~has_text), ["field"],
+                               ["corrected_value"], "fill")
+    use_exact = F.col("exact").isNotNull()
+    use_affix = ~use_exact & has_text & F.col("affix").isNotNull()
+    use_fill = ~use_exact & ~has_text & (F.col("fill.support") >= min_support)
+    suggested = (F.when(use_exact, F.col("exact.corrected_value"))
+                 .when(use_affix, F.concat("affix.prefix", "extracted_value", "affix.suffix"))
+                 .when(use_fill, F.col("fill.corrected_value")))
     method = (F.when(use_exact, F.lit("exact")).when(use_affix, F.lit("affix"))
               .when(use_fill, F.lit("empty_fill")).otherwise(F.lit("none")))
-    support = (F.when(use_exact, F.col("exact_support")).when(use_affix, F.col("affix_support"))
-               .when(use_fill, F.col("fill_support")))
+    support = (F.when(use_exact, F.col("exact.support")).when(use_affix, F.col("affix.support"))
+               .when(use_fill, F.col("fill.support")))
     return joined.select(
         "file_name", "field", "review_id", "extracted_value",
         suggested.alias("suggested_value"), method.alias("method"),
