@@ -25,10 +25,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each near-duplicate component."""
+    """Keeps the document with the smallest doc_id of each near-duplicate component. Rows that
+    repeat both doc_id and text count as one document, and one of them stays."""
     groups = simhash.near_duplicates(docs)
     copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = docs.join(copies.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti")
+    return once.union(again.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

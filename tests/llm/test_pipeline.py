@@ -7,6 +7,16 @@ import random
 import corpus_pipeline
 
 
+def test_one_row_of_a_repeated_document_stays(spark, corpus):
+    texts = ["one two three four five", "six seven eight nine ten", "eleven twelve thirteen"]
+    documents = corpus([*texts, texts[0]])
+    repeated = documents.union(documents.filter("doc_id in (0, 1, 3)")).union(
+        spark.createDataFrame([(2, "quite another text here", None, 7, "k")], documents.schema))
+    kept = corpus_pipeline.drop_near_duplicates(spark, repeated, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [
+        (0, texts[0]), (1, texts[1]), (2, texts[2]), (2, "quite another text here")]
+
+
 def test_pipeline_applies_every_stage(spark, scratch_dir):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(300)]
