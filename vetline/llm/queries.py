@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetline.llm import (decontamination, embedding_dups, importance, packing, page_text, pii,
-                         secret_scan, sharding, simhash, token_counts)
+from vetline.llm import (decontamination, embedding_dups, importance, line_quality, packing,
+                         page_text, pii, secret_scan, sharding, simhash, token_alignment,
+                         token_counts, vector_codes)
 from vetline.llm.span_digest import digest_spans
 from vetline.llm.tokenizer_files import tokenizer_path
 from vetline.sinks.locations import job_root
@@ -92,3 +93,21 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     placed = sharding.assign_shards(corpus_table(spark, base, "documents"), folder)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's code of four bytes and its error, with the codebooks' checksum."""
+    return vector_codes.vector_codes(corpus_table(spark, base, "embeddings"))
+
+
+def aligned_vocabularies(spark: SparkSession, base: str) -> DataFrame:
+    """How each document's tokens of a byte-level tokenizer line up with those of a
+    sentencepiece model."""
+    return token_alignment.token_alignment(
+        corpus_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"),
+        tokenizer_path("piece_bpe_32k.model"))
+
+
+def judged_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Measures of each document and whether enough of it is left once bad lines are removed."""
+    return line_quality.judged_documents(corpus_table(spark, base, "documents")).drop("cleaned")
