@@ -32,24 +32,26 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from vetline.llm.tokenizer_files import share_tokenizer
+from vetline.llm.tokenizer_files import LatinWords, share_tokenizer
 from vetline.operators.lineage import LineageCutter
 
 #: Pairs of ids whose counts are sent to every task (about 40 MB); others are joined.
 FREQUENT_PAIRS = 1 << 20
-#: Pieces a worker remembers before it starts afresh (about 300 MB), and their longest size.
-CACHED_PIECES = 400_000
-LONGEST_CACHED = 100
+#: Pieces in a generation of a worker's memory, which holds two (about 200 MB), and their
+#: longest size.
+GENERATION = 150_000
+LONGEST_KEPT = 100
 #: Pieces encoded in one call, and characters of text split at a time.
 ENCODED_PIECES = 1000
 BLOCK_CHARACTERS = 1 << 20
 
 _PIECE_START = re.compile(r"(?<=\S) (?=\S)")
+_LATIN_LETTERS = re.compile("[A-Za-zß-öø-ÿ]+")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
 
 #: Ids of A, ids of B, groups as text, and the linked pairs as `a * size of B + b`.
-Aligned = tuple[int, int, str, list[int]]
+Aligned = tuple[int, int, str, tuple[int, ...]]
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -67,11 +69,13 @@ def byte_level() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns texts; remembers the alignments of short pieces."""
+    """Aligns texts; remembers the alignments of short pieces. Pieces stand for themselves with
+    the space before them."""
 
     def __init__(self, definition: str, model: bytes):
         self.first = Tokenizer.from_str(definition)  # its own, for the setting below
         self.first.encode_special_tokens = True  # their strings are ordinary text
+        self.latin = LatinWords(self.first)
         self.second = SentencePieceProcessor(model_proto=model)
         level = byte_level()
         self.first_bytes = [b""] * self.first.get_vocab_size()
@@ -79,56 +83,94 @@ class Aligner:
             if all(c in level for c in spelled):
                 self.first_bytes[token] = bytes(map(level.__getitem__, spelled))
         self.size = self.second.get_piece_size()
-        self.second_bytes = [piece_bytes(self.second.id_to_piece(i)) for i in range(self.size)]
+        pieces = [self.second.id_to_piece(i) for i in range(self.size)]
+        self.second_bytes = [piece_bytes(p) for p in pieces]
         #: The narrowest type that holds any pair.
         self.kind = np.uint32 if len(self.first_bytes) * self.size < 1 << 32 else np.int64
-        self.known: dict[str, Aligned | None] = {}
-
-    def _align(self, piece: str, first: object, second: object) -> Aligned | None:
-        """`piece` starts with the space that B adds to it; None if a tokenizer changes it."""
-        a_ids, b_ids = first.ids, [p.id for p in second.pieces]
+        self.marks = self._lone_marks(pieces)
+        self.young: dict[str, Aligned | None] = {}
+        self.old: dict[str, Aligned | None] = {}
+
+    def _lone_marks(self, pieces: list[str]) -> dict[str, tuple[int, int]]:
+        """Ids of the marks that neither tokenizer ever merges with a letter before them."""
+        merged = {after for p in pieces for letter, after in zip(p, p[1:]) if letter.isalpha()}
+        ids = {m: (self.first.token_to_id(m), self.second.piece_to_id(m)) for m in ".,;:!?"
+               if m not in merged}
+        return {m: (a, b) for m, (a, b) in ids.items()
+                if a is not None and self.second_bytes[b] == m.encode()}
+
+    def _first_spans(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """A's ids for each piece, and where they end in characters. Letters go straight to the
+        tokenizer's model, which is faster than all its steps."""
+        others = [p for p in pieces if not _LATIN_LETTERS.fullmatch(p)]
+        encoded = dict(zip(others, self.first.encode_batch([" " + p for p in others],
+                                                           add_special_tokens=False)))
+        for piece in pieces:
+            if (found := encoded.get(piece)) is not None:
+                yield found.ids, [end for _, end in found.offsets]
+            else:  # spans count the two bytes that the model's spelling of the space has
+                tokens = self.latin.model.tokenize((" " + piece).translate(self.latin.spelled))
+                yield [t.id for t in tokens], [t.offsets[1] - 1 for t in tokens]
+
+    def _align(self, piece: str, a_ids: list[int], a_ends: list[int], b_ids: list[int],
+               b_ends: list[int]) -> Aligned | None:
+        """None if a tokenizer changes the piece, so that its tokens spell other bytes."""
         a_bytes = [self.first_bytes[i] for i in a_ids]
         b_bytes = [self.second_bytes[i] for i in b_ids]
-        whole = piece.encode()
+        whole = b" " + piece.encode()
         if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
             return None
-        if len(whole) == len(piece):
-            a_ends = [end for _, end in first.offsets]
-            b_ends = [p.end + 1 for p in second.pieces]
-        else:
-            a_ends = list(accumulate(map(len, a_bytes)))
-            b_ends = list(accumulate(map(len, b_bytes)))
-        a_at = {end: i for i, end in enumerate(a_ends)}
+        if len(whole) > len(piece) + 1:  # tokens may end inside a character
+            a_ends, b_ends = accumulate(map(len, a_bytes)), accumulate(map(len, b_bytes))
         groups, links, a_from, b_from = [], [], 0, 0
-        for b, end in enumerate(b_ends):
-            if (a := a_at.get(end)) is not None:
-                groups.append(f"{','.join(map(str, a_ids[a_from:a + 1]))}"
-                              f"|{','.join(map(str, b_ids[b_from:b + 1]))}")
-                links.append(a_ids[a] * self.size + b_ids[b])
-                a_from, b_from = a + 1, b + 1
-        return len(a_ids), len(b_ids), ";".join(groups), links
+        a_at = dict(zip(a_ends, range(1, len(a_ids) + 1)))
+        for b_to, end in enumerate(b_ends, 1):
+            if a_to := a_at.get(end):
+                groups.append(",".join(map(str, a_ids[a_from:a_to])) + "|"
+                              + ",".join(map(str, b_ids[b_from:b_to])))
+                links.append(a_ids[a_to - 1] * self.size + b_ids[b_to - 1])
+                a_from, b_from = a_to, b_to
+        return len(a_ids), len(b_ids), ";".join(groups), tuple(links)
+
+    def _encode(self, pieces: list[str]) -> Iterator[Aligned | None]:
+        for at in range(0, len(pieces), ENCODED_PIECES):
+            some = pieces[at:at + ENCODED_PIECES]
+            second = self.second.encode(some, return_type="proto", num_threads=1)
+            for piece, (a_ids, a_ends), b in zip(some, self._first_spans(some), second):
+                b_spans = [(p.id, p.end + 1) for p in b.pieces]
+                yield self._align(piece, a_ids, a_ends, [i for i, _ in b_spans],
+                                  [end for _, end in b_spans])
+
+    def _with_mark(self, word: Aligned | None, mark: str) -> Aligned | None:
+        if word is None:
+            return None
+        a, b = self.marks[mark]
+        return word[0] + 1, word[1] + 1, f"{word[2]};{a}|{b}", (*word[3], a * self.size + b)
+
+    def _look_up(self, pieces: set[str]) -> dict[str, Aligned | None]:
+        known = {p: self.young[p] for p in pieces if p in self.young}
+        known.update({p: self.old[p] for p in pieces if p not in known and p in self.old})
+        missing = [p for p in pieces if p not in known]
+        marked = {p: p[:-1] for p in missing if p[-1] in self.marks and p[-2:-1].isalpha()}
+        plain = {marked.get(p, p) for p in missing}
+        if marked:
+            plain -= known.keys()
+            known.update({p: self.young[p] for p in plain if p in self.young})
+        plain = list(plain - known.keys())
+        known.update(zip(plain, self._encode(plain)))
+        known.update({p: self._with_mark(known[word], p[-1]) for p, word in marked.items()})
+        self.young.update({p: a for p, a in known.items() if len(p) <= LONGEST_KEPT})
+        if len(self.young) > GENERATION:
+            self.young, self.old = {}, self.young
+        return known
 
     def align(self, texts: list[str]) -> Iterator[list[Aligned] | None]:
         """The alignments of each text's pieces; None for an empty text, or one that a
         tokenizer changes."""
-        split = [_PIECE_START.split(" " + t) if t else [] for t in texts]
-        # A text's first piece has its space already, others lost it to the split.
-        for pieces in split:
-            pieces[1:] = [" " + p for p in pieces[1:]]
-        missing = list(dict.fromkeys(p for pieces in split for p in pieces if p not in self.known))
-        if len(self.known) + len(missing) > CACHED_PIECES:
-            self.known.clear()
-            missing = list(dict.fromkeys(chain.from_iterable(split)))
-        known, longer = self.known, {}
-        for at in range(0, len(missing), ENCODED_PIECES):
-            some = missing[at:at + ENCODED_PIECES]
-            first = self.first.encode_batch(some, add_special_tokens=False)
-            second = self.second.encode([p[1:] for p in some], return_type="proto", num_threads=1)
-            for piece, a, b in zip(some, first, second):
-                where = known if len(piece) <= LONGEST_CACHED else longer
-                where[piece] = self._align(piece, a, b)
+        split = [_PIECE_START.split(t) if t else [] for t in texts]
+        known = self._look_up(set(chain.from_iterable(split)))
         for pieces in split:
-            found = [known[p] if p in known else longer[p] for p in pieces]
+            found = [known[p] for p in pieces]
             yield None if not found or None in found else found
 
 
@@ -145,10 +187,10 @@ def aligned_tokens(documents: DataFrame, definition: Broadcast, model: Broadcast
     def described(found: list[Aligned] | None, kind: type) -> tuple:
         if not found:
             return 0, 0, 0, "", b""
-        links = list(chain.from_iterable(p[3] for p in found))
-        groups = ";".join([p[2] for p in found])
-        return (sum(p[0] for p in found), sum(p[1] for p in found), len(links),
-                hashlib.sha256(groups.encode()).hexdigest(), np.array(links, kind).tobytes())
+        n_a, n_b, groups, pairs = zip(*found)
+        links = np.fromiter(chain.from_iterable(pairs), kind)
+        return (sum(n_a), sum(n_b), len(links),
+                hashlib.sha256(";".join(groups).encode()).hexdigest(), links.tobytes())
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition.value, model.value)
