@@ -17,6 +17,29 @@ def test_one_row_of_a_repeated_document_stays(spark, corpus):
         (0, texts[0]), (1, texts[1]), (2, texts[2]), (2, "quite another text here")]
 
 
+def test_texts_that_share_an_id_are_judged_separately(spark, corpus, scratch_dir):
+    copied, own = "one two three four five six seven", "quite another text of eight words or so"
+    columns = corpus([]).schema
+    rows = [(i, t, None, 7, "k") for i, t in [(0, copied), (5, copied), (5, own), (None, own + " x"),
+                                              (None, None), (9, "")]]
+    documents = spark.createDataFrame(rows, columns)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text or "") for r in kept) == [
+        (-1, own + " x"), (0, copied), (5, own), (9, "")]
+    spark.createDataFrame([(1, own)], "item_id long, text string").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    clean = corpus_pipeline.drop_leaks(spark, documents.limit(3), scratch_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in clean) == [(0, copied), (5, copied)]
+
+
+def test_stages_accept_an_empty_table(spark, corpus, scratch_dir):
+    for name, columns in (("labels", "doc_id long, quality int, toxic int"),
+                          ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, corpus([]), scratch_dir).collect() == []
+
+
 def test_pipeline_applies_every_stage(spark, scratch_dir):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(300)]

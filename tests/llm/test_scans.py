@@ -119,3 +119,8 @@ def test_personal_data_rows_and_digest(corpus):
     assert [found[i].n_email for i in range(6)] == [0, 0, 1, 0, 0, 0]
     assert found[0].base_sha256 == found[3].base_sha256 != found[2].base_sha256
     assert personal_data(corpus([])).count() == 0
+
+
+def test_addresses_with_very_long_runs_of_zeros():
+    text = "0" * 5000 + "1.1.1.1 and 0" + ".0" * 3
+    assert [s for s in find_spans(text) if s[0] == "ip"] == [("ip", 0, 5007), ("ip", 5012, 5019)]

@@ -80,7 +80,8 @@ def _numbers(text: str, at: int, done: int) -> tuple[list[Span], int]:
         return [], done
     end = _NUMBER_RUN.match(text, at).end()
     spans = [("ip", m.start(), m.end()) for m in _IP.finditer(text, at, end)
-             if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+             if all(len(p) < 4 and int(p or 0) < 256
+                    for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text, at, end):
         if 13 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
             spans.append(("card", m.start(), m.end()))
