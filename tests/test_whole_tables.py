@@ -65,7 +65,7 @@ def test_upsert_ignores_an_unfinished_snapshot(spark, data_root, scratch_dir):
     records = _records(spark, data_root)
     first = upsert_curated_contracts(records.filter("hash(file_name) % 2 = 0"), scratch_dir)
     keys = {r.contract_id for r in first.select("contract_id").collect()}
-    first.limit(1).write.parquet(f"{scratch_dir}/snapshot=00000002/_temporary/part")
+    first.limit(1).write.parquet(f"{scratch_dir}/manifest/snapshot=00000002/_temporary/part")
     merged = upsert_curated_contracts(records, scratch_dir)
     assert keys <= {r.contract_id for r in merged.select("contract_id").collect()}
     again = upsert_curated_contracts(records, scratch_dir)

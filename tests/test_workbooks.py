@@ -104,9 +104,9 @@ def test_business_extract_workbooks_round_trip(spark, scratch_dir):
     for m in manifest:
         per_run.setdefault(m.run_id, []).append(m)
     assert set(per_run) == {"run/0", "run/1", None}
-    # ceil(19 / 5) and ceil(17 / 5) hash shards; a shard no row hashed to has no workbook.
-    assert 1 < len(per_run["run/0"]) <= 4 and 1 < len(per_run["run/1"]) <= 4
-    assert sum(m.rows for m in per_run["run/0"]) == 19
+    # Every workbook but a run's last one is full.
+    assert {run: [m.rows for m in sorted(per_run[run], key=lambda m: m.shard)] for run in per_run} == {
+        "run/0": [5, 5, 5, 4], "run/1": [5, 5, 5, 2], None: [1]}
     assert len({m.path for m in manifest}) == len(manifest)
 
     seen = []

@@ -147,3 +147,14 @@ def test_flat_export_matches_sql(spark, data_root, scratch_dir):
     got = exports.export_flat_csv(read_table(spark, base, "extraction_records"),
                                   os.path.join(scratch_dir, "flat"))
     assert as_bag(spark_rows(got)) == as_bag(duckdb_rows(base, exports.FLAT_EXTRACT_SQL))
+
+
+def test_flat_export_of_no_records_has_its_header(spark, scratch_dir):
+    from vetline.plans.exports import export_flat_csv
+    from vetline.spec import FLAT_COLUMNS, TABLE_SCHEMAS
+
+    none = spark.createDataFrame([], TABLE_SCHEMAS["extraction_records"])
+    export_flat_csv(none, f"{scratch_dir}/flat")
+    parts = [p for p in os.listdir(f"{scratch_dir}/flat") if p.endswith(".csv")]
+    text = b"".join(open(f"{scratch_dir}/flat/{p}", "rb").read() for p in parts)
+    assert text.decode() == ",".join(FLAT_COLUMNS) + "\r\n"

@@ -429,6 +429,41 @@ def curated_contract_upsert(spark: SparkSession, base: str) -> DataFrame:
         _records(spark, base), f"{_source_out(spark, 'curated_contract_upsert', base)}/curated/contracts")
 
 
+def client_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Periods between a client's contracts in which none was in force."""
+    return _plan("histories").coverage_gaps(_records(spark, base))
+
+
+def contract_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Brings the version history of all contracts up to date and returns it."""
+    return _plan("histories").update_version_history(
+        _records(spark, base), f"{_source_out(spark, 'contract_version_history', base)}/history")
+
+
+def review_sample_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Plans and draws the values that reviewers should check; returns the plan."""
+    return _plan("samples").plan_review_samples(
+        _records(spark, base), read_table(spark, base, "field_reviews"),
+        _source_out(spark, "review_sample_plan", base))
+
+
+def golden_contract_record(spark: SparkSession, base: str) -> DataFrame:
+    """The best value of every field of each contract."""
+    return _plan("golden").golden_records(_records(spark, base),
+                                          read_table(spark, base, "field_reviews"))
+
+
+def field_drift_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fill rate, confidence and accuracy per field against the extractor's previous version."""
+    return _plan("versions").field_drift(_records(spark, base),
+                                         read_table(spark, base, "field_reviews"))
+
+
+def json_to_business_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the business sheet from the landed *.json files, in file-name order."""
+    return _plan("sheets").business_sheet(read_table(spark, base, "landed_json"))
+
+
 # Streaming jobs ---------------------------------------------------------------------
 # Each streams the whole table, so part files that land there later are picked up by the
 # next start; progress lives in a checkpoint kept per source folder.

@@ -1,9 +1,8 @@
 """Deliveries: raw-zone ingest, the per-run quality summary, the flat CSV, the business
 extract workbooks and the curated contract table kept up to date by upserts.
 
-The upserted table is a series of snapshots (see `vetline.sinks.snapshots`). A merge reads the
-current one and writes the next beside it, so a failed run leaves the table in place and a
-retry rewrites the unfinished snapshot.
+The upserted table lies in hash buckets (see `vetline.sinks.buckets`), so a batch rewrites only
+the buckets in which it has contracts, and a failed run leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import types as T
 from vetline.operators.validation import flatten
 from vetline.plans import contracts, quality, storage
 from vetline.functions.values import join_list
+from vetline.sinks.buckets import BucketedTable
 from vetline.sinks.files import write_flat_csv, write_json, write_parquet
-from vetline.sinks.snapshots import newest_snapshot, snapshot_path
 from vetline.sinks.workbooks import export_workbooks
 from vetline.spec import DEFAULT_SPEC, FLAT_COLUMNS, RecordSpec
 
@@ -75,10 +74,8 @@ def export_business_workbooks(records: DataFrame, dest: str, spec: RecordSpec =
 
 def read_curated_contracts(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The published table, or None before the first upsert."""
-    version = newest_snapshot(spark, table_root)
-    if version is None:
-        return None
-    return spark.read.parquet(snapshot_path(table_root, version)).select(*UPSERT_COLUMNS)
+    table = BucketedTable(spark, table_root, "contract_id").read()
+    return None if table is None else table.select(*UPSERT_COLUMNS)
 
 
 UPSERT_COLUMNS = (*FLAT_COLUMNS, "landed_at")
@@ -88,17 +85,12 @@ def upsert_curated_contracts(records: DataFrame, table_root: str) -> DataFrame:
     """Merges each contract's latest valid record of `records` into the table below
     `table_root`: new keys are inserted, keys whose batch record is newer are replaced and
     keys absent from the batch stay. Returns the table as published."""
-    spark = records.sparkSession
+    # The table keeps file_name, the second part of the (landed_at, file_name) pick, so a later
+    # batch is compared exactly as a single batch would be.
     batch = contracts.latest_curated(records).select(*UPSERT_COLUMNS, "file_name")
-    version = newest_snapshot(spark, table_root)
-    existing = (None if version is None
-                else spark.read.parquet(snapshot_path(table_root, version)))
-    # Snapshots keep file_name, the second part of the (landed_at, file_name) pick, so a
-    # later batch is compared exactly as a single batch would be.
-    merged = contracts.merge_latest(existing, batch)
-    nxt = 1 if version is None else version + 1
-    write_parquet(merged.select(*UPSERT_COLUMNS, "file_name"), snapshot_path(table_root, nxt))
-    return spark.read.parquet(snapshot_path(table_root, nxt)).select(*UPSERT_COLUMNS)
+    table = BucketedTable(records.sparkSession, table_root, "contract_id")
+    current = table.read(table.merge(batch, contracts.merge_latest))
+    return (batch if current is None else current).select(*UPSERT_COLUMNS)
 
 
 # DuckDB statement of the per-run quality summary, over the `tagged` rows of

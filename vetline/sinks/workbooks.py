@@ -1,7 +1,7 @@
 """Delivers the business extract as spreadsheet workbooks written by the executors.
 
-Rows are split by run and, within a run, into hash shards of about `max_rows` rows, so
-no run, however large, is built in a single task or on the driver. Each shard becomes one
+Rows are split by run and, within a run, into shards of at most `max_rows` rows, so no run,
+however large, is built in a single task or on the driver. Each shard becomes one
 workbook with one fixed layout: sheet `Contract Extract`, a header row in bold white on
 dark blue (1F4E79), centred and wrapped, columns 16 wide, and data from row 2 in landing
 file-name order. Amount columns holding a number become numeric cells; every other value
@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vetline.operators.ranges import numbered
+
 SHEET_NAME = "Contract Extract"
 HEADER_FILL = "1F4E79"
 COLUMN_WIDTH = 16
@@ -182,21 +184,21 @@ def export_workbooks(extract: DataFrame, dest: str, columns: Sequence[str],
     shard, rows sorted by `order_by` inside each; returns the manifest
     (run_id, shard, path, rows), written next to the workbooks and read back.
 
-    Shards per run are ceil(rows / max_rows), each row placed by a hash of `order_by`, so
-    workbooks hold about `max_rows` rows. The per-run row counts are an aggregate joined
-    back, not collected.
+    A run's rows are numbered in the order of `order_by` and cut after every `max_rows`, so no
+    workbook holds more. The manifest names the current workbooks; those that an earlier export
+    left behind are not in it.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be positive")
     key = F.col(by)
-    counts = extract.groupBy(key.alias("_run")).agg(F.count(F.lit(1)).alias("_n"))
-    shards = F.ceil(F.col("_n") / F.lit(float(max_rows))).cast("long")
     safe = F.regexp_replace(F.coalesce(key.cast("string"), F.lit("none")),
                             r"[^A-Za-z0-9._-]", "_")
     name = F.format_string("%s-%08x-part%05d.xlsx", safe,
                            F.xxhash64(key).bitwiseAND(F.lit(0xFFFFFFFF)), F.col("_shard"))
-    rows = (extract.join(counts, key.eqNullSafe(F.col("_run")))
-            .withColumn("_shard", F.pmod(F.xxhash64(order_by), shards).cast("int"))
+    # Only equal rows may change places, so a repeated task builds the same workbooks.
+    told_apart = extract.withColumn("_row", F.xxhash64(*extract.columns))
+    rows = (numbered(told_apart, by, [order_by, "_row"], "_number")
+            .withColumn("_shard", F.floor((F.col("_number") - 1) / max_rows).cast("int"))
             .withColumn("_name", name)
             .select(key.cast("string").alias("_run_id"), "_shard", "_name", order_by,
                     *[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)]))

@@ -22,7 +22,7 @@ from vetline.operators.fields import field_rows
 from vetline.operators.latest import latest_by
 from vetline.operators.validation import (INVALID, VALID, curated, field_filled,
                                           quarantined, record_is_valid, tagged_records)
-from vetline.sinks.snapshots import newest_snapshot, snapshot_path
+from vetline.sinks.buckets import BucketedTable
 from vetline.spec import DEFAULT_SPEC, FLAT_COLUMNS, RecordSpec
 
 
@@ -242,28 +242,28 @@ def latest_file_versions(records: DataFrame, paths: StreamPaths,
     """Keeps a table of each landing file's latest delivery: greatest landed_at, then greatest
     broker (NULL smallest), then the remaining columns so exact copies collapse.
 
-    Each batch is merged into the table and published as a new snapshot, numbered by the
-    batch. The stream holds no state of its own, however many files there are, and a batch
-    replayed after a failure merges into the same earlier snapshot again.
+    Each batch is merged into the hash buckets in which it has files, as the table's version of
+    that batch. The stream holds no state of its own, however many files there are, and a batch
+    replayed after a failure merges into the version before it again.
     """
-    spark, table = records.sparkSession, f"{paths.output}/files"
+    table = BucketedTable(records.sparkSession, f"{paths.output}/files", "file_name")
     rows = records.select("file_name", "run_id", "landed_at",
                           F.col("fields.contract_id").alias("contract_id"),
                           F.col("fields.broker").alias("broker"), "extraction_status")
 
+    def latest(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        both = new if old is None else old.unionByName(new)
+        return latest_by(both, ["file_name"], ["landed_at", "broker"])
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = newest_snapshot(spark, table, below=batch_id)
-        if earlier is not None:
-            batch = batch.unionByName(spark.read.parquet(snapshot_path(table, earlier)))
-        latest = latest_by(batch, ["file_name"], ["landed_at", "broker"])
-        latest.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        table.merge(batch, latest, batch_id)
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint),
          trigger_seconds)
-    current = newest_snapshot(spark, table)
+    current = table.read()
     if current is None:
-        return spark.createDataFrame([], rows.schema).select(*LATEST_FILE_COLUMNS)
-    return spark.read.parquet(snapshot_path(table, current)).select(*LATEST_FILE_COLUMNS)
+        current = records.sparkSession.createDataFrame([], rows.schema)
+    return current.select(*LATEST_FILE_COLUMNS)
 
 
 # Raw documents -----------------------------------------------------------------------
