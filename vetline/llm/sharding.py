@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vetline.sinks.snapshots import newest_snapshot, snapshot_path
+
 SLOTS = 4096
 SHARDS = 16
 
@@ -71,7 +73,7 @@ def rebalance(slot_map: DataFrame, slot_sizes: DataFrame, shards: int = SHARDS)
 def save_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
     """Stores a version of the map below `folder` and returns the stored copy. Versions are
     never overwritten; readers of an older one keep it."""
-    path = f"{folder}/version={version}"
+    path = snapshot_path(folder, version)
     slot_map.coalesce(1).write.mode("errorifexists").parquet(path)
     return slot_map.sparkSession.read.schema(slot_map.schema).parquet(path)
 
@@ -81,16 +83,22 @@ def assign_shards(documents: DataFrame, folder: str, slots: int = SLOTS,
     """(doc_id, size, text_crc32, shard, slot, virtual_slot) for every document.
 
     `slot` is the record's place in its shard, without gaps from 0: the places before its
-    virtual slot, known from the map, plus its rank there by doc_id. The first map and the
-    rebalanced one are stored as versions 0 and 1 below `folder`. Copies of a text are
-    separate records. An empty table gives an empty result.
+    virtual slot, known from the map, plus its rank there by doc_id. The newest map below
+    `folder` is edited for the documents' present sizes and stored as the next version; without
+    one, slots are dealt in turn first, as version 0. A stored map has the number of slots it was
+    made with, so `slots` must stay the same. Copies of a text are separate records. An empty
+    table gives an empty result.
     """
     spark = documents.sparkSession
     records = with_slots(documents, slots)
     sizes = records.groupBy("virtual_slot").agg(F.sum("size").alias("size"),
                                                 F.count("*").alias("records"))
-    first = save_map(first_map(spark, slots, shards), folder, 0)
-    current = save_map(rebalance(first, sizes, shards), folder, 1)
+    version = newest_snapshot(spark, folder)
+    if version is None:
+        version = 0
+        save_map(first_map(spark, slots, shards), folder, version)
+    stored = spark.read.parquet(snapshot_path(folder, version)).select("virtual_slot", "shard")
+    current = save_map(rebalance(stored, sizes, shards), folder, version + 1)
     before = F.sum("records").over(
         Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(
             Window.unboundedPreceding, -1))
