@@ -7,7 +7,7 @@ import random
 import re
 
 from vetline.llm.pii import BASE_KINDS, find_spans, personal_data
-from vetline.llm.secret_scan import BASE_RULES, mask_secrets, secret_spans, trigram_query
+from vetline.llm.secret_scan import BASE_RULES, mask_secrets, rarest, secret_spans, trigram_query
 from vetline.llm.span_digest import digest_spans
 
 KEY = "AKIA" + "ABCD1234" * 2
@@ -66,11 +66,23 @@ def test_masking_removes_whole_private_keys(corpus):
                       "#\n\nwell-known text\n#", "# is a header."]
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made up: overlapping spans of two kinds, over several blocks of matches.
+    text = "é " + " ".join(f"token={i:024x}." if i % 3 else f"{i:024x}" for i in range(20_000))
+    rows = spark.createDataFrame([(1, text, "x", "y")],
+                                 "doc_id long, text string, kinds string, spans string")
+    spans = secret_spans(rows).first().spans
+    assert [tuple(s) for s in spans] == plain_secrets(text)
+    masked = mask_secrets(rows, "#").first()
+    assert masked.text == "é " + " ".join(["#"] * 20_000) and masked[2:] == ("x", "y")
+
+
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") == []
     assert trigram_query("ab(?:cd|xy)?") == []
     assert trigram_query("key_?s=[a-z]+END") == [
         [{"key", "eys", "ys="}, {"key", "ey_", "y_s", "_s="}], [{"end"}]]
+    assert rarest([[frozenset({"tea", "eaz", "azx"})]], 1) == [[{"azx"}]]
 
 
 def plain_personal_data(text):

@@ -11,6 +11,7 @@ Everything is DataFrame and SQL work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as ops
@@ -19,6 +20,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetline.operators.lineage import LineageCutter
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,6 +55,11 @@ RULES = (
     Rule("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
+#: Letters from the most to the least frequent in English; other characters are rarer still.
+LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
+#: Trigrams that the index keeps of each spelling, the rarest first.
+TRIGRAMS_KEPT = 2
+
 #: A part of an expression with more spellings than this counts as "anything".
 MOST_SPELLINGS = 64
 
@@ -100,6 +108,16 @@ def trigram_query(pattern: str) -> TrigramQuery:
             for sets in query if all(sets)]
 
 
+def rarest(query: TrigramQuery, kept: int = TRIGRAMS_KEPT) -> TrigramQuery:
+    """The query with only the rarest trigrams of each spelling: it lets through a few more
+    documents, but far fewer trigrams have to be looked for in every text."""
+    def commonness(trigram: str) -> tuple[int, str]:
+        return sum(len(LETTERS) - LETTERS.find(c) if c in LETTERS else 0 for c in trigram), trigram
+
+    return [list(dict.fromkeys(frozenset(sorted(s, key=commonness)[:kept]) for s in sets))
+            for sets in query]
+
+
 def trigram_postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: (trigram, doc_id) for each of `trigrams` that a text holds."""
     lowered = documents.select("doc_id", F.lower("text").alias("lowered"))
@@ -129,32 +147,60 @@ def candidates(postings: DataFrame, queries: dict[str, TrigramQuery]) -> DataFra
 
 
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
+#: Matches of one text that are gone through together. An array grows by copying, so a text
+#: with very many matches is worked off in blocks.
+BLOCK = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items; none if it is empty."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.filter(F.transform(starts, lambda i: F.slice(items, i, BLOCK)), lambda b: F.size(b) > 0)
+
+
+def _before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all numbers before it merged (from zero), by an associative
+    `merge` such as a sum."""
+    zero = F.lit(0).cast("long")
 
+    def running(numbers: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<bigint>").alias("all"))
+        return F.aggregate(numbers, start, lambda done, x: F.struct(
+            merge(done["at"], x).alias("at"),
+            F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
 
-def _matches(rule: Rule, rank: int) -> Column:
-    """Spans of a rule's matches in `text`, leftmost first and not overlapping. Offsets are
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, merge))
+        return F.flatten(F.zip_with(blocks, running(totals, zero), running))
+
+    return _let(_blocks(values), joined)
+
+
+def _matches(rule: Rule, rank: int, text: Column) -> Column:
+    """Spans of a rule's matches in the text, leftmost first and not overlapping. Offsets are
     summed from the lengths of the matches and of the text between them."""
     pattern = F.lit(rule.pattern)
-    parts = F.zip_with(
-        F.regexp_extract_all("text", pattern, F.lit(0)),
-        F.regexp_extract_all("text", pattern, F.lit(rule.group)),
-        lambda whole, part: F.struct(F.length(whole).alias("length"),
-                                     F.length(part).alias("counted")))
-    steps = F.zip_with(F.split("text", rule.pattern, -1), parts, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), match["length"].alias("length"),
-        match["counted"].alias("counted")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        end = begin + F.coalesce(x["length"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"),
-                        F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
-            x["counted"] >= rule.shortest, F.concat(done["spans"], F.array(span))).otherwise(
-            done["spans"]).alias("spans"))
-
-    return F.aggregate(steps, start, step, lambda done: done["spans"])
+    steps = F.zip_with(
+        F.transform(F.split(text, rule.pattern, -1), F.length),
+        F.zip_with(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length),
+                   F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length),
+                   lambda whole, part: F.struct(whole.alias("length"), part.alias("counted"))),
+        lambda gap, match: F.struct(gap.cast("long").alias("gap"), match["length"].alias("length"),
+                                    match["counted"].alias("counted")))
+
+    def placed(steps: Column) -> Column:
+        lengths = F.transform(steps, lambda s: s["gap"] + F.coalesce(s["length"], F.lit(0)))
+        return F.zip_with(steps, _before_each(lengths, lambda a, b: a + b), lambda s, at: F.when(
+            s["counted"] >= rule.shortest, F.struct(
+                (at + s["gap"]).alias("start"), F.lit(rank).alias("rank"),
+                F.lit(rule.kind).alias("kind"), (at + s["gap"] + s["length"]).alias("end"))))
+
+    return F.array_compact(_let(steps, placed)).cast(SPANS)
 
 
 def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -164,40 +210,53 @@ def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     A null or empty text has no spans. One row per input row; an empty table gives none.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _with_spans(texts, rules).select("doc_id", "spans")
+    return _with_spans(texts, rules).select("row.doc_id", "spans")
+
+
+def _masked(text: Column, spans: Column, mark: str) -> Column:
+    """The text with `mark` for each run of overlapping spans, which come by start."""
+    def piece(part: Column, first: Column) -> Callable[[Column], Column]:
+        return lambda gap: F.when(gap["start"] < gap["at"], "").otherwise(F.concat(
+            F.substr(part, (gap["at"] - first + 1).cast("int"),
+                     (gap["start"] - gap["at"]).cast("int")), F.lit(mark)))
+
+    def block_text(gaps: Column) -> Column:
+        """A block's gaps and marks, cut from its own part of the text."""
+        first, last = gaps[0]["at"], F.element_at(gaps, -1)["start"]
+        part = F.substr(text, (first + 1).cast("int"), F.greatest(last - first, F.lit(0)).cast("int"))
+        return _let(part, lambda p: F.array_join(F.transform(gaps, piece(p, first)), ""))
+
+    ends = F.transform(spans, lambda s: s["end"])
+    gaps = F.zip_with(spans, _before_each(ends, lambda a, b: F.greatest(a, b)), lambda span, at: F.struct(
+        at.alias("at"), span["start"].alias("start")))
+    rest = F.substr(text, (F.array_max(ends) + 1).cast("int"))
+    return F.concat(F.array_join(_let(
+        _let(gaps, _blocks), lambda blocks: F.transform(blocks, block_text)), ""), rest)
 
 
 def mask_secrets(documents: DataFrame, mark: str,
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents with each secret, or run of overlapping ones, replaced by `mark`. All rows
     and columns stay; texts without secrets, and null ones, are unchanged."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substr("text", (done["at"] + 1).cast("int"),
-                          (span["start"] - done["at"]).cast("int"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] < done["at"], done["text"])
-            .otherwise(F.concat(done["text"], before, F.lit(mark))).alias("text"))
-
-    masked = F.aggregate("spans", start, step, lambda done: F.concat(
-        done["text"], F.substr("text", (done["at"] + 1).cast("int"))))
-    found = _with_spans(documents, rules)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(
-        F.col("text"))).select(documents.columns)
+    text = F.col("row.text")
+    masked = F.when(F.size("spans") > 0, _masked(text, F.col("spans"), mark)).otherwise(text)
+    return _with_spans(documents, rules).select(
+        *(masked.alias(c) if c == "text" else F.col("row").getField(c).alias(c)
+          for c in documents.columns))
 
 
 def _with_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """`texts` with a column `spans`; candidates come from the index over the same texts."""
-    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
+    """(row, spans) for each row of `texts`; candidates come from the index over the same texts."""
+    queries = {r.kind: rarest(q) for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for sets in q for s in sets for t in s})
-    found = candidates(trigram_postings(texts, trigrams), queries).withColumnRenamed(
-        "doc_id", "candidate")
-    # Spark sends the candidates to every task if they are few, and else shuffles both sides.
-    joined = texts.join(found, F.equal_null("doc_id", "candidate"), "left")
+    # Saved first: Spark then knows their size, and sends them to every task if they are few
+    # instead of shuffling the texts.
+    with LineageCutter(texts.sparkSession, "secret_scan") as cut:
+        found = cut(candidates(trigram_postings(texts, trigrams), queries), keep=True)
+    joined = texts.select(F.struct("*").alias("row")).join(
+        found, F.equal_null("row.doc_id", "doc_id"), "left")
+    text = F.col("row.text")
     spans = [F.when((F.array_contains("kinds", rule.kind) if rule.kind in queries else F.lit(True))
-                    & F.rlike("text", F.lit(rule.pattern)), _matches(rule, rank))
+                    & F.rlike(text, F.lit(rule.pattern)), _matches(rule, rank, text))
              .otherwise(F.array().cast(SPANS)) for rank, rule in enumerate(rules)]
-    return joined.select(*(texts[c] for c in texts.columns),
-                         F.array_sort(F.concat(*spans)).alias("spans"))
+    return joined.select("row", F.array_sort(F.concat(*spans)).alias("spans"))
