@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -142,3 +143,14 @@ def test_rebalancing_moves_only_what_does_not_fit(spark):
 
 def test_sharding_an_empty_table(corpus, scratch_dir):
     assert sharding.assign_shards(corpus([]), scratch_dir).count() == 0
+
+
+def test_page_trees_of_extreme_pages():
+    start = time.monotonic()
+    assert PageTree("<div>" * 20_000 + "x").blocks == [(20_000, "x")]
+    assert PageTree("<table><td>" + "<div>" * 20_000 + "x").blocks == [(20_002, "x")]
+    assert PageTree("<p>x" + "<!-- a " * 20_000).blocks == [(1, "x")]
+    assert len(PageTree("<a " * 20_000).blocks) == 1
+    assert time.monotonic() - start < 20
+    for odd in ("a<![ 1 ]>b", "a<![x[ 1 ]>b", "a<!-->b", "a<!-- > --!>b", "<!--->ab"):
+        assert [text for _, text in PageTree(odd).blocks] == ["ab"], odd

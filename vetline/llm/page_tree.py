@@ -41,6 +41,7 @@ ROLES = {
 _ROLE_OF = {word: i for i, words in enumerate(ROLES.values()) for word in words.split()}
 _KINDS = ({"p"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl", "dt", "dd"},
           {"table", "tr", "td", "th", "tbody", "thead"}, {"blockquote", "pre", "figure"})
+_COMMENT_END = re.compile("--!?>")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -66,6 +67,7 @@ class PageTree(HTMLParser):
         self.nodes = [Node("", -1, 0, np.zeros(len(ROLES), bool))]
         self.blocks: list[tuple[int, str]] = []
         self._open = [("", 0)]  # tag and node of each open element
+        self._places: dict[str, list[int]] = {}  # where `_open` holds each tag
         self._unread = 0
         self._text: list[str] = []
         self._link_chars = 0
@@ -83,17 +85,46 @@ class PageTree(HTMLParser):
             self.blocks.append((self._open[-1][1], text))
         self._text, self._link_chars = [], 0
 
+    def _push(self, tag: str, node: int) -> None:
+        self._places.setdefault(tag, []).append(len(self._open))
+        self._open.append((tag, node))
+
     def _pop_to(self, tag: str, limits: tuple[str, ...] = ()) -> None:
-        for at in range(len(self._open) - 1, 0, -1):
-            name = self._open[at][0]
-            if name == tag:
-                if any(t not in INLINE for t, _ in self._open[at:]):
-                    self._end_block()
-                self._unread -= sum(t in UNREAD for t, _ in self._open[at:])
-                del self._open[at:]
-                return
-            if name in limits:
-                return
+        """Ends the last open element of this tag and all inside it, unless one of `limits`
+        has been opened since."""
+        at = self._last(tag)
+        if not at or any(self._last(other) > at for other in limits):
+            return
+        ended = [name for name, _ in self._open[at:]]
+        if any(name not in INLINE for name in ended):
+            self._end_block()
+        for name in ended:
+            self._places[name].pop()
+            self._unread -= name in UNREAD
+        del self._open[at:]
+
+    def _last(self, tag: str) -> int:
+        places = self._places.get(tag)
+        return places[-1] if places else 0
+
+    def parse_starttag(self, i: int) -> int:
+        """Where the tag at `i` ends; without an end on the page it is text."""
+        if self.rawdata.find(">", i) >= 0:
+            return super().parse_starttag(i)
+        self.handle_data("<")
+        return i + 1
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Where the comment at `i` ends; an unclosed one takes the rest of the page."""
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Where the section at `i` ends; unknown ones are skipped like comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self._open[-1][0] == "head":
@@ -120,10 +151,10 @@ class PageTree(HTMLParser):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             words = [*map(str.lower, _WORD.findall(named)), *([tag] if tag != "body" else [])]
             roles[[_ROLE_OF[w] for w in words if w in _ROLE_OF]] = True
-            self._open.append((tag, len(self.nodes)))
+            self._push(tag, len(self.nodes))
             self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, roles))
         else:
-            self._open.append((tag, self._open[-1][1]))
+            self._push(tag, self._open[-1][1])
             self._unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
