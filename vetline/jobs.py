@@ -178,15 +178,17 @@ def client_portfolio(spark: SparkSession, base: str) -> DataFrame:
 def broker_book(spark: SparkSession, base: str) -> DataFrame:
     """Per broker: clients, contracts and coverage of latest curated rows."""
     contracts = _plan("contracts")
-    return contracts.broker_book(contracts.latest_curated(_records(spark, base)))
+    return contracts.broker_book(contracts.latest_curated(
+        _records(spark, base), "broker", "client_name", "coverage_limit"))
 
 
 def active_contracts_as_of(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Contracts in force on a date by their latest curated extraction."""
     import datetime as dt
     contracts = _plan("contracts")
-    return contracts.active_as_of(contracts.latest_curated(_records(spark, base)),
-                                  as_of or dt.date(2026, 1, 1))
+    latest = contracts.latest_curated(_records(spark, base), "client_name", "plan_type", "status",
+                                      "effective_date", "termination_date")
+    return contracts.active_as_of(latest, as_of or dt.date(2026, 1, 1))
 
 
 def contracts_expiring_soon(spark: SparkSession, base: str, as_of=None,
@@ -194,8 +196,9 @@ def contracts_expiring_soon(spark: SparkSession, base: str, as_of=None,
     """Contracts whose term ends within `days` of a date."""
     import datetime as dt
     contracts = _plan("contracts")
-    return contracts.expiring_soon(contracts.latest_curated(_records(spark, base)),
-                                   as_of or dt.date(2026, 1, 1), days)
+    latest = contracts.latest_curated(_records(spark, base), "client_name", "broker", "status",
+                                      "termination_date")
+    return contracts.expiring_soon(latest, as_of or dt.date(2026, 1, 1), days)
 
 
 def amount_outliers(spark: SparkSession, base: str) -> DataFrame:
