@@ -21,7 +21,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ SPACE_MARK = "▁"
 
 #: Ids of A, ids of B, groups as text, and the linked pairs as `a * size of B + b`.
 Aligned = tuple[int, int, str, tuple[int, ...]]
+#: Ids of a piece's tokens and where they end.
+Spans = tuple[list[int], list[int]]
+#: What follows a token in the groups' text: another of its side, the other side, the next
+#: group, the next piece.
+SEPARATORS = np.array([",", "|", ";", "\n"], object)
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -85,6 +90,10 @@ class Aligner:
         self.size = self.second.get_piece_size()
         pieces = [self.second.id_to_piece(i) for i in range(self.size)]
         self.second_bytes = [piece_bytes(p) for p in pieces]
+        self.first_lengths = np.array(list(map(len, self.first_bytes)))
+        self.second_lengths = np.array(list(map(len, self.second_bytes)))
+        self.written = np.array(
+            list(map(str, range(max(len(self.first_bytes), self.size)))), object)
         #: The narrowest type that holds any pair.
         self.kind = np.uint32 if len(self.first_bytes) * self.size < 1 << 32 else np.int64
         self.marks = self._lone_marks(pieces)
@@ -99,7 +108,7 @@ class Aligner:
         return {m: (a, b) for m, (a, b) in ids.items()
                 if a is not None and self.second_bytes[b] == m.encode()}
 
-    def _first_spans(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def _first_spans(self, pieces: list[str]) -> Iterator[Spans]:
         """A's ids for each piece, and where they end in characters. Letters go straight to the
         tokenizer's model, which is faster than all its steps."""
         others = [p for p in pieces if not _LATIN_LETTERS.fullmatch(p)]
@@ -112,34 +121,63 @@ class Aligner:
                 tokens = self.latin.model.tokenize((" " + piece).translate(self.latin.spelled))
                 yield [t.id for t in tokens], [t.offsets[1] - 1 for t in tokens]
 
-    def _align(self, piece: str, a_ids: list[int], a_ends: list[int], b_ids: list[int],
-               b_ends: list[int]) -> Aligned | None:
-        """None if a tokenizer changes the piece, so that its tokens spell other bytes."""
-        a_bytes = [self.first_bytes[i] for i in a_ids]
-        b_bytes = [self.second_bytes[i] for i in b_ids]
+    def _unchanged(self, piece: str, first: Spans, second: Spans) -> bool:
+        """Whether the tokens of both tokenizers spell the piece."""
         whole = b" " + piece.encode()
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        if len(whole) > len(piece) + 1:  # tokens may end inside a character
-            a_ends, b_ends = accumulate(map(len, a_bytes)), accumulate(map(len, b_bytes))
-        groups, links, a_from, b_from = [], [], 0, 0
-        a_at = dict(zip(a_ends, range(1, len(a_ids) + 1)))
-        for b_to, end in enumerate(b_ends, 1):
-            if a_to := a_at.get(end):
-                groups.append(",".join(map(str, a_ids[a_from:a_to])) + "|"
-                              + ",".join(map(str, b_ids[b_from:b_to])))
-                links.append(a_ids[a_to - 1] * self.size + b_ids[b_to - 1])
-                a_from, b_from = a_to, b_to
-        return len(a_ids), len(b_ids), ";".join(groups), tuple(links)
+        return (b"".join([self.first_bytes[i] for i in first[0]]) == whole
+                and b"".join([self.second_bytes[i] for i in second[0]]) == whole)
+
+    def _align(self, pieces: list[str], first: list[Spans],
+               second: list[Spans]) -> Iterator[Aligned]:
+        """Aligns the tokens of pieces that both tokenizers leave unchanged, all at once."""
+        sizes = np.array([len(p.encode()) + 1 for p in pieces], np.int64)
+        wide = sizes > np.array([len(p) + 1 for p in pieces])  # tokens may end inside a character
+        stops = np.cumsum(sizes)
+
+        def side(spans: list[Spans], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+            """Tokens per piece, the tokens' ids and the bytes where they end."""
+            counts = np.array([len(ids) for ids, _ in spans], np.int64)
+            ids = np.fromiter(chain.from_iterable(ids for ids, _ in spans), np.int64)
+            ends = np.fromiter(chain.from_iterable(ends for _, ends in spans), np.int64)
+            ends += np.repeat(stops - sizes, counts)
+            return counts, ids, np.where(np.repeat(wide, counts), np.cumsum(lengths[ids]), ends)
+
+        (n_a, a_ids, a_ends), (n_b, b_ids, b_ends) = (
+            side(first, self.first_lengths), side(second, self.second_lengths))
+        ends_a, ends_b = np.zeros((2, sizes.sum() + 1), bool)
+        ends_a[a_ends], ends_b[b_ends] = True, True
+        a_last, b_last = ends_b[a_ends], ends_a[b_ends]  # the last tokens of each group
+        links = (a_ids[a_last] * self.size + b_ids[b_last]).tolist()
+
+        # Groups as text: A's tokens before B's in each, every token followed by its separator.
+        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        after = np.concatenate([np.where(a_last, 1, 0), np.where(b_last, 2, 0)])
+        after[len(a_ids) + np.cumsum(n_b) - 1] = 3
+        order = np.argsort(group, kind="stable")
+        texts = np.empty((len(order), 2), object)
+        texts[:, 0] = self.written[np.concatenate([a_ids, b_ids])[order]]
+        texts[:, 1] = SEPARATORS[after[order]]
+        groups = "".join(texts.ravel().tolist()).split("\n")
+
+        linked = np.cumsum(ends_a & ends_b)[stops].tolist()
+        for a, b, text, start, end in zip(n_a.tolist(), n_b.tolist(), groups, [0, *linked], linked):
+            yield a, b, text, tuple(links[start:end])
 
     def _encode(self, pieces: list[str]) -> Iterator[Aligned | None]:
+        """None for a piece that a tokenizer changes, so that its tokens spell other bytes."""
         for at in range(0, len(pieces), ENCODED_PIECES):
             some = pieces[at:at + ENCODED_PIECES]
-            second = self.second.encode(some, return_type="proto", num_threads=1)
-            for piece, (a_ids, a_ends), b in zip(some, self._first_spans(some), second):
-                b_spans = [(p.id, p.end + 1) for p in b.pieces]
-                yield self._align(piece, a_ids, a_ends, [i for i, _ in b_spans],
-                                  [end for _, end in b_spans])
+            second = []
+            for found in self.second.encode(some, return_type="proto", num_threads=1):
+                spans = list(found.pieces)
+                second.append(([p.id for p in spans], [p.end + 1 for p in spans]))
+            spelled = [(p, a, b) if self._unchanged(p, a, b) else None
+                       for p, a, b in zip(some, self._first_spans(some), second)]
+            aligned = iter(())
+            if kept := [s for s in spelled if s]:
+                aligned = self._align(*map(list, zip(*kept)))
+            for found in spelled:
+                yield next(aligned) if found else None
 
     def _with_mark(self, word: Aligned | None, mark: str) -> Aligned | None:
         if word is None:
