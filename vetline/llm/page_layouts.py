@@ -23,7 +23,7 @@ class PageWriter:
         rng = self.rng
         words = ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
                  for _ in range(rng.randint(least, most))]
-        return " ".join(words).capitalize() + rng.choice([".", ".", "", "!", " &", "***"])
+        return " ".join(words).capitalize() + rng.choice([".", ".", "", "!", "?", ":"])
 
     def _element(self, tag: str, body: str, name: str = "") -> str:
         attribute = f' {self.rng.choice(["class", "class", "id"])}="{name}"' if name else ""
@@ -108,7 +108,7 @@ class PageWriter:
                 text = keep(self.words(1, rng.choice([3, 20, 120])))
                 first, _, rest = text.partition(" ")
                 link = f'<a href="/y">{first}</a> {rest}' if rng.random() < 0.2 else text
-                parts.append(rng.choice(["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<div>{}</div>"])
+                parts.append(rng.choice(["<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><em>{}</em></p>", "<div>{}</div>"])
                              .format(link))
             elif kind < 0.82:
                 parts.append(f"<h2>{keep(self.words(1, 8))}</h2>")
@@ -143,7 +143,7 @@ class PageWriter:
         for _ in range(rng.randint(0, 3)):
             body = self._element("div", body, rng.choice(_WRAPPERS))
         return (f"<!DOCTYPE html><html><head><title>{escape(self.words(2, 9))}</title>"
-                f"<style>p{{margin:0}}</style></head><body>{body}</body></html>",
+                f"</head><body>{body}</body></html>",
                 "\n\n".join(self.main))
 
 
