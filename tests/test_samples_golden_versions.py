@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain_rules import FIELDS, OTHERS, blank, filled, rows_of
 from vetline.plans.golden import golden_records
@@ -55,6 +56,30 @@ def test_sample_plan_and_sample(spark, tables, scratch_dir):
     assert again == set(sample)
 
 
+def test_samples_broadcast_no_files(spark, scratch_dir):
+    """Parquet files look far smaller than their rows, so a join of all files with a table that
+    grows with them would send that table through the driver."""
+    made = spark.range(40_000).select(
+        F.concat(F.lit("file-"), "id").alias("file_name"),
+        F.when(F.col("id") % 40 > 0, F.concat(F.lit("run-"), F.col("id") % 40)).alias("run_id"),
+        F.struct(*(F.lit(0.9).alias(f) for f in FIELDS)).alias("field_confidence"))
+    made.write.parquet(f"{scratch_dir}/records")
+    reviews = spark.createDataFrame([("file-1", "Region", False)],
+                                    "file_name string, field_name string, is_correct boolean")
+    limit = "spark.sql.maxBroadcastTableSize"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "24m")
+    try:
+        plan = plan_review_samples(spark.read.parquet(f"{scratch_dir}/records"), reviews, scratch_dir)
+    finally:
+        spark.conf.set(limit, usual)
+    assert {(r.files, r.sample_size) for r in plan.collect()} == {(1000, 500), (1000, 667)}
+    sizes = spark.read.parquet(f"{scratch_dir}/sample").groupBy("run_id", "field").agg(
+        F.count_distinct("file_name").alias("n"), F.count("*").alias("rows")).collect()
+    assert Counter((r.field == "region", r.n, r.rows) for r in sizes) == {
+        (False, 500, 500): 40 * 11, (True, 667, 667): 40}
+
+
 def test_golden_records(tables):
     records, reviews = map(rows_of, tables)
     contracts, best = defaultdict(set), {}

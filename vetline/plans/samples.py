@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetline.operators.ranges import numbered
 from vetline.spec import DEFAULT_SPEC, RecordSpec
 
 BANDS = 10
-#: Cells into which hashes are sorted to find a sample's threshold.
-CELLS = 1024
 
 
 def _band(confidence: Column) -> Column:
@@ -60,27 +59,25 @@ def review_sample_plan(files: DataFrame, rates: DataFrame, spec: RecordSpec = DE
 def draw_review_sample(files: DataFrame, plan: DataFrame, spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
     """(run_id, field, file_name): exactly `sample_size` files of each run and field.
 
-    The files with the smallest hashes are taken. Counts per cell of hashes show which cells
-    are taken whole; only the files in the one cell that is cut are ranked, so no run is ever
-    sorted as a whole. The same files give the same sample.
+    A run's files are numbered in the order of their hashes. Each field takes consecutive ones,
+    the first following the last, and starts at a place of its own, so the fields' samples
+    spread over a run. Only one row per run is joined with the files, and no run is ever sorted
+    as a whole. The same files give the same sample.
     """
-    names = F.array(*map(F.lit, spec.required))
-    offered = files.select("run_id", "file_name", F.explode(names).alias("field")).withColumn(
-        "hash", F.xxhash64("file_name", "field"))
-    offered = offered.withColumn("cell", F.expr(f"pmod(hash, {CELLS})").cast("int"))
-    group = Window.partitionBy("run_id", "field").orderBy("cell")  # CELLS rows at most
-    cells = offered.groupBy("run_id", "field", "cell").agg(F.count("*").alias("n")).withColumn(
-        "before", F.sum("n").over(group) - F.col("n"))
-    sizes = plan.select(F.col("run_id").alias("_run"), F.col("field").alias("_field"), "sample_size")
-    same = F.equal_null("run_id", "_run") & (F.col("field") == F.col("_field"))
-    taken = cells.join(sizes, same).filter("before < sample_size").select(
-        F.col("run_id").alias("_run"), F.col("field").alias("_field"), F.col("cell").alias("_cell"),
-        (F.col("sample_size") - F.col("before")).alias("room"), "n")
-    found = offered.join(taken, same & (F.col("cell") == F.col("_cell")))
-    whole = found.filter("n <= room")
-    rank = F.row_number().over(Window.partitionBy("run_id", "field", "cell").orderBy("hash", "file_name"))
-    part = found.filter("n > room").withColumn("rank", rank).filter("rank <= room").drop("rank")
-    return whole.unionByName(part).select("run_id", "field", "file_name")
+    numbers = numbered(files.select("run_id", "file_name", F.xxhash64("file_name").alias("hash")),
+                       "run_id", ["hash", "file_name"], "number")
+    place = F.array_position(F.array(*map(F.lit, spec.required)), F.col("field")) - 1
+    start = F.floor(place * F.col("files") / len(spec.required))
+    parts = plan.groupBy(F.col("run_id").alias("_run")).agg(
+        F.any_value("files").alias("n"),
+        F.collect_list(F.struct("field", start.alias("start"), "sample_size")).alias("parts"))
+
+    def taken(part: Column) -> Column:
+        return F.pmod(F.col("number") - 1 - part["start"], F.col("n")) < part["sample_size"]
+
+    return numbers.join(parts, F.equal_null("run_id", "_run")).select(
+        "run_id", "file_name", F.explode(F.filter("parts", taken)).alias("part")).select(
+        "run_id", "part.field", "file_name")
 
 
 def plan_review_samples(records: DataFrame, reviews: DataFrame, dest: str,
