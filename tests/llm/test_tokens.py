@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vetline.llm.packing import BestFit, WordEncoder, pack_documents
-from vetline.llm.token_counts import PieceCounter, token_counts
+from vetline.llm.token_counts import PieceCounter, frequent_pieces, token_counts
 
 ODD = ["", " ", "  a  b   c ", "a\n\n b \n c", "\t x", " <|endoftext|>  y", "a  <|endoftext|> b",
        "<|ENDOFTEXT|> A", "it's  THEY'LL 'x''s,", "ΟΔΟΣ ΟΔΟΣ. É é", "a\x1c b　 c", "١٢٣, 12.",
@@ -38,6 +39,17 @@ def test_counts_equal_the_library(corpus, tokenizer_dir):
     assert token_counts(corpus([]), path).count() == 0
 
 
+def test_frequent_pieces_come_from_all_documents(spark, corpus):
+    """Some words stand in one document only, but often there."""
+    own = F.concat(F.lit("word"), F.col("id"), F.lit(" "))
+    documents = spark.range(0, 60_000, 1, 40).select(
+        F.when(F.col("id") % 3000 == 0, F.repeat(own, 1000)).otherwise("filler").alias("text"))
+    first, *others = frequent_pieces(documents, 21)
+    assert first == "filler"
+    assert set(others) == {f"word{i}" for i in range(0, 60_000, 3000)}
+    assert frequent_pieces(corpus([]), 21) == []
+
+
 def test_word_encoder_equals_the_library(tokenizer_dir):
     library = Tokenizer.from_file(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
     encoder = WordEncoder(library)

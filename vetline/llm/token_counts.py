@@ -3,13 +3,14 @@
 Byte-level BPE never merges across the pieces that white space cuts a text into, so a
 text's token count is the sum over its pieces. Most pieces are repeats of few words:
 
-* tier one is a compact table of frequent pieces with their token counts, learned from a
-  sample of documents whose size does not grow with the corpus and broadcast to every task;
+* tier one is a compact table of the corpus's most frequent pieces with their token counts,
+  found by small sketches over all documents and broadcast to every task;
 * tier two is a cache in each Python worker; only pieces in neither are encoded.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,10 +23,9 @@ from tokenizers import Tokenizer
 from vetline.llm.tokenizer_files import (LatinWords, added_tokens, load_tokenizer,
                                          share_tokenizer, stem)
 
-#: Entries in the broadcast table (about 1 MB), and the documents, on average, that it is
-#: learned from. The sample decides only how fast pieces are found, never their counts.
+#: Entries in the broadcast table (about 1 MB), and the sketches that one task merges to find them.
 FREQUENT_PIECES = 10_000
-SAMPLED_DOCUMENTS = 20_000
+MERGED_SKETCHES = 16
 #: Pieces a worker remembers before it starts afresh; about 300 MB.
 CACHED_PIECES = 2_000_000
 TOKEN_LIMIT = 512
@@ -35,15 +35,22 @@ TOKEN_LIMIT = 512
 _PIECE_START = re.compile(r" (?=\S)")
 
 
-def frequent_pieces(documents: DataFrame, size: int = FREQUENT_PIECES,
-                    sampled: int = SAMPLED_DOCUMENTS) -> list[str]:
-    """At most `size` frequent space-separated pieces of a random sample of about `sampled`
-    documents, most frequent first. Tasks sum up their part of the sample in a small sketch."""
-    share = min(1.0, sampled / max(documents.count(), 1))
-    pieces = documents.sample(share, seed=1).select(F.explode(F.split("text", " ")).alias("piece"))
-    top = pieces.filter(F.length("piece") < 100).agg(
-        F.expr(f"approx_top_k(piece, {size}, {4 * size})").alias("top"))
-    return [entry["item"] for entry in top.first()["top"] or [] if entry["item"]]
+def frequent_pieces(documents: DataFrame, size: int = FREQUENT_PIECES) -> list[str]:
+    """The most frequent space-separated pieces of all documents, at most `size`, most frequent
+    first. Each task sums up all its texts in a sketch of bounded size, and a task merges few
+    sketches at a time, so none reads more in a larger corpus."""
+    tracked = 4 * size
+    pieces = documents.select(F.spark_partition_id().alias("part"),
+                              F.explode(F.split("text", " ")).alias("piece"))
+    sketches = pieces.filter(F.length("piece") < 100).groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    parts = max(documents.rdd.getNumPartitions(), 2)
+    while parts > 1:
+        parts = math.ceil(parts / MERGED_SKETCHES)
+        sketches = sketches.groupBy((F.col("part") % parts).alias("part")).agg(merged)
+    top = sketches.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {size})")).alias("top"))
+    return [row["item"] for row in top.select("top.item").collect() if row["item"]]
 
 
 def _sizes(tokenizer: Tokenizer, pieces: list[str]) -> list[int]:
