@@ -6,11 +6,13 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from vetline.llm.token_alignment import token_alignment
+from vetline.llm.token_alignment import Aligner, _linked_blocks, token_alignment
 
 TEXTS = [
     None, "", " ", "  ", "a", " a", "a  b", "x  y z ", "it's 'll don't", "a\n\nb \n c\t d\r\n",
@@ -76,3 +78,25 @@ def test_alignment_equals_whole_texts(corpus, tokenizer_dir, frequent_pairs):
 def test_empty_table(corpus, tokenizer_dir):
     files = [os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert token_alignment(corpus([]), *files).collect() == []
+
+
+def test_links_are_counted_in_small_blocks(corpus, tokenizer_dir, monkeypatch):
+    """A task holds the links of few documents at a time, however many a batch has."""
+    files = [os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligner = Aligner(*(open(f, m).read() for f, m in zip(files, ("r", "rb"))))
+    monkeypatch.setattr("vetline.llm.token_alignment.BLOCK_LINKS", 1000)
+    links = np.arange(400, dtype=aligner.kind).tobytes()
+    batch = pa.RecordBatch.from_pydict({"n_groups": [400] * 50, "links": [links] * 50})
+    blocks = list(_linked_blocks(iter([batch])))
+    assert sum(b.num_rows for b in blocks) == 50
+    assert max(sum(b["n_groups"].to_pylist()) for b in blocks) <= 1400
+
+
+def test_words_and_what_follows_them(corpus, tokenizer_dir):
+    """Words before marks and line ends, known and new, are aligned as in the whole text."""
+    files = [os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    texts = ["a.\nThe words, words.\nA a$$$ b's über.%% über", "a. a, a\na wordsж. don't x.ﬁ x\u0085y",
+             "don't.\n\nDon't - a's word<s> word_a word(s) word. \n word"]
+    rows = token_alignment(corpus(texts), *files).orderBy("doc_id").collect()
+    assert [(r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256)
+            for r in rows] == plain_alignment(texts, *files)
