@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 
+from vetline.llm import secret_scan
 from vetline.llm.pii import BASE_KINDS, find_spans, personal_data
 from vetline.llm.secret_scan import BASE_RULES, mask_secrets, rarest, secret_spans, trigram_query
 from vetline.llm.span_digest import digest_spans
@@ -45,6 +46,13 @@ def test_secrets_are_found_where_ids_are_null_or_repeat(spark):
     assert sorted(len(r.spans) for r in found) == [0, 1, 1, 1]
 
 
+def test_each_trigram_is_looked_for_once(corpus):
+    postings = secret_scan.trigram_postings(corpus([None, "", "tok", "A Token"]), ["ken", "tok"])
+    plan = postings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Contains(") == 2 and plan.count("lower(") == 1
+    assert sorted(tuple(r) for r in postings.collect()) == [("ken", 3), ("tok", 2), ("tok", 3)]
+
+
 def test_masking_replaces_only_the_secrets(corpus):
     masked = {r.doc_id: r.text for r in mask_secrets(corpus(SECRETS), "#").collect()}
     assert masked[0] is None and masked[2] == "nothing here"

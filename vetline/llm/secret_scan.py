Look for each trigram once per text (op3_secret_scan)

Symptom: The trigram index of the secret scan takes most of the CPU time of the scan.
Evidence: Spark adds a filter on the array's size below explode. It looks for all 34 trigrams a second time and puts each text in lower case anew for every one of them.
Fix: Explode with explode_outer, for which no such filter is added, and drop the empty rows afterwards. The index is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 733 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5628 -> 1496 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 99 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 349 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -122,8 +122,11 @@ def trigram_postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: (trigram, doc_id) for each of `trigrams` that a text holds."""
     lowered = documents.select("doc_id", F.lower("text").alias("lowered"))
     held = F.array(*(F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in trigrams))
+    # For a plain explode Spark first filters by the array's size, so it would look for every
+    # trigram twice, and lower the text anew for each.
     return (lowered.select("doc_id", F.array_compact(held).alias("held"))
-            .select(F.explode("held").alias("trigram"), "doc_id"))
+            .select(F.explode_outer("held").alias("trigram"), "doc_id")
+            .filter("trigram is not null"))
 
 
 def candidates(postings: DataFrame, queries: dict[str, TrigramQuery]) -> DataFrame:
