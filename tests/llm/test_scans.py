@@ -53,6 +53,12 @@ def test_each_trigram_is_looked_for_once(corpus):
     assert sorted(tuple(r) for r in postings.collect()) == [("ken", 3), ("tok", 2), ("tok", 3)]
 
 
+def test_only_candidates_are_searched(spark):
+    found = spark.createDataFrame([(None,), (["hex"],), (["hex", "chat"],)], "kinds array<string>")
+    searched = found.select(secret_scan._is_candidate("chat")).collect()
+    assert [r[0] for r in searched] == [False, False, True]
+
+
 def test_masking_replaces_only_the_secrets(corpus):
     masked = {r.doc_id: r.text for r in mask_secrets(corpus(SECRETS), "#").collect()}
     assert masked[0] is None and masked[2] == "nothing here"

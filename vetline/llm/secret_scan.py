Search only candidate documents for secrets (op3_secret_scan)

Symptom: The secret scan searches every text with every expression, although the index has already picked the few candidates.
Evidence: Documents without candidates have a NULL list of rules after the left join, and Spark evaluates the right side of NULL AND search.
Fix: Treat a missing list as false, so that the search is skipped. The spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 733 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5628 -> 1496 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 99 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 349 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -248,6 +248,12 @@ def mask_secrets(documents: DataFrame, mark: str,
           for c in documents.columns))
 
 
+def _is_candidate(kind: str) -> Column:
+    """Whether `kinds` lists the rule; false, not NULL, for documents without candidates, since
+    Spark evaluates what follows NULL AND."""
+    return F.coalesce(F.array_contains("kinds", kind), F.lit(False))
+
+
 def _with_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(row, spans) for each row of `texts`; candidates come from the index over the same texts."""
     queries = {r.kind: rarest(q) for r in rules if (q := trigram_query(r.pattern))}
@@ -259,7 +265,7 @@ def _with_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     joined = texts.select(F.struct("*").alias("row")).join(
         found, F.equal_null("row.doc_id", "doc_id"), "left")
     text = F.col("row.text")
-    spans = [F.when((F.array_contains("kinds", rule.kind) if rule.kind in queries else F.lit(True))
+    spans = [F.when((_is_candidate(rule.kind) if rule.kind in queries else F.lit(True))
                     & F.rlike(text, F.lit(rule.pattern)), _matches(rule, rank, text))
              .otherwise(F.array().cast(SPANS)) for rank, rule in enumerate(rules)]
     return joined.select("row", F.array_sort(F.concat(*spans)).alias("spans"))
