@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.plain_rules import FIELDS, OTHERS, blank, filled, rows_of
 from vetline.plans.golden import golden_records
-from vetline.plans.samples import plan_review_samples
+from vetline.plans.samples import file_bands, plan_review_samples
 from vetline.plans.sheets import business_sheet
 from vetline.plans.versions import field_drift
 from vetline.sources import read_table
@@ -80,6 +80,22 @@ def test_samples_broadcast_no_files(spark, scratch_dir):
         (False, 500, 500): 40 * 11, (True, 667, 667): 40}
 
 
+def _confident(spark, rows):
+    """Records from (file_name, run_id, confidence of every field)."""
+    return spark.createDataFrame(rows, "file_name string, run_id string, c double").select(
+        "file_name", "run_id", F.struct(*(F.col("c").alias(f) for f in FIELDS)).alias("field_confidence"))
+
+
+def test_a_file_has_the_band_of_its_lowest_usable_confidence(spark):
+    rows = [("a", "r1", 0.95), ("a", "r1", 0.95), ("a", "r2", 0.31), ("a", None, -0.1), ("b", "r1", 1.0),
+            ("c", "r1", None), ("c", "r1", math.nan), ("d", None, 1.5), ("d", None, 0.0), (None, "r1", 0.7)]
+    found = [(r.file_name, r.run_id, set(r.bands), len(r.bands))
+             for r in file_bands(_confident(spark, rows)).collect()]
+    bands = {"a": {3}, "b": {9}, "c": {-1}, "d": {0}, None: {7}}
+    assert sorted(found, key=str) == sorted(
+        ((f, r, bands[f], len(FIELDS)) for f, r in {row[:2] for row in rows}), key=str)
+
+
 def test_golden_records(tables):
     records, reviews = map(rows_of, tables)
     contracts, best = defaultdict(set), {}

@@ -12,23 +12,21 @@ BANDS = 10
 
 
 def _band(confidence: Column) -> Column:
-    """0 to 9 by tenths, 1.0 in the last; -1 without a confidence."""
+    """0 to 9 by tenths, 1.0 in the last; NULL unless the confidence is from 0 to 1."""
     tenth = F.least(F.floor(confidence * BANDS), F.lit(BANDS - 1)).cast("int")
-    return F.when(confidence.isNull(), F.lit(-1)).otherwise(tenth)
+    return F.when(confidence.between(0, 1), tenth)
 
 
 def file_bands(records: DataFrame, spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
     """(run_id, file_name, bands): each run's files with the confidence band of every field, in
-    the order of the fields. A file's confidence is the smallest usable one of all its records,
-    whichever run they belong to."""
-    def usable(field: str) -> Column:
-        value = F.col(f"field_confidence.{field}")
-        return F.min(F.when(value.between(0, 1), value)).alias(field)
-
-    per_run = records.groupBy("file_name", "run_id").agg(*map(usable, spec.required))
+    the order of the fields; -1 without a confidence. A file's confidence is the smallest usable
+    one of all its records, whichever run they belong to."""
+    # The smallest confidence is in the lowest band, and bands take less room in a shuffle.
+    lowest = [F.min(_band(F.col(f"field_confidence.{f}"))).alias(f) for f in spec.required]
+    per_run = records.groupBy("file_name", "run_id").agg(*lowest)
     whole = Window.partitionBy("file_name")  # as many rows as the file has runs
     return per_run.select("run_id", "file_name", F.array(
-        *(_band(F.min(f).over(whole)) for f in spec.required)).alias("bands"))
+        *(F.coalesce(F.min(f).over(whole), F.lit(-1)) for f in spec.required)).alias("bands"))
 
 
 def wrong_rates(files: DataFrame, reviews: DataFrame, spec: RecordSpec = DEFAULT_SPEC) -> DataFrame:
