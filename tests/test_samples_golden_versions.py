@@ -96,6 +96,21 @@ def test_a_file_has_the_band_of_its_lowest_usable_confidence(spark):
         ((f, r, bands[f], len(FIELDS)) for f, r in {row[:2] for row in rows}), key=str)
 
 
+def test_sampling_reads_each_record_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(name):
+        read.add(1)
+        return name
+
+    records = _confident(spark, [(f"file-{i}", f"run-{i % 3}", 0.5) for i in range(60)]).withColumn(
+        "file_name", F.udf(seen)("file_name"))
+    reviews = spark.createDataFrame([("file-1", "Region", False)],
+                                    "file_name string, field_name string, is_correct boolean")
+    assert plan_review_samples(records, reviews, scratch_dir).count() == 3 * len(FIELDS)
+    assert read.value == 60
+
+
 def test_golden_records(tables):
     records, reviews = map(rows_of, tables)
     contracts, best = defaultdict(set), {}

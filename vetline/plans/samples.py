@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetline.operators.lineage import LineageCutter
 from vetline.operators.ranges import numbered
 from vetline.spec import DEFAULT_SPEC, RecordSpec
 
@@ -83,9 +85,11 @@ def plan_review_samples(records: DataFrame, reviews: DataFrame, dest: str,
     """Writes the plan and the drawn sample below `dest`, replacing earlier ones; returns the
     plan as written. Files in bands without reviews count as wrong half the time."""
     spark = records.sparkSession
-    files = file_bands(records, spec)
-    review_sample_plan(files, wrong_rates(files, reviews, spec), spec).write.mode("overwrite").parquet(
-        f"{dest}/plan")
-    plan = spark.read.parquet(f"{dest}/plan")
-    draw_review_sample(files, plan, spec).write.mode("overwrite").parquet(f"{dest}/sample")
+    # Saved, as the rates, the plan and the sample all start from the files.
+    with LineageCutter(spark, "review_samples", StorageLevel.DISK_ONLY) as cut:
+        files = cut(file_bands(records, spec))
+        review_sample_plan(files, wrong_rates(files, reviews, spec), spec).write.mode(
+            "overwrite").parquet(f"{dest}/plan")
+        plan = spark.read.parquet(f"{dest}/plan")
+        draw_review_sample(files, plan, spec).write.mode("overwrite").parquet(f"{dest}/sample")
     return plan
