@@ -1,10 +1,15 @@
-"""The join that spreads hot keys gives the rows of a plain join."""
+"""Hot keys are spread over tasks, and the results are those of plain joins and groups."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
+from tests.plain_rules import FIELDS
 from vetline.operators import hot_keys
+from vetline.plans.contracts import field_value_conflicts
 
 
 def test_hot_keys_are_joined_in_many_tasks(spark, monkeypatch):
@@ -17,3 +22,30 @@ def test_hot_keys_are_joined_in_many_tasks(spark, monkeypatch):
     spread = joined.filter("k = 0").select(F.spark_partition_id().alias("task")).distinct()
     assert spread.count() >= 6
     assert sorted(joined.collect()) == sorted(rows.join(sizes, "k").collect())
+
+
+def test_rows_are_split_by_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "SHARE", 4)
+    rows = spark.createDataFrame([(k,) for k in ["a"] * 6 + ["b"] * 3 + ["c", None]], "k string")
+    usual, hot = hot_keys.split_hot(rows, "k")
+    assert sorted(r.k for r in usual.collect()) == ["c"]
+    assert sorted(r.k for r in hot.collect()) == ["a"] * 6 + ["b"] * 3
+
+
+def test_conflicts_shuffle_whole_records(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "SHARE", 4)
+    rows = [("hot", f"v{i % 7}") for i in range(40)] + [
+        (" a ", "x"), ("a", "x "), ("a", None), ("A", "x"), ("b", "x"), ("b", "x"), ("c", "\t"), ("c", "x"),
+        ("c", "  "), ("d", "é"), ("d", "e"), ("d", "e"), (None, "x"), (None, "y"), (" ", "x"), (" ", "y")]
+    fields = F.struct(*(F.col("id" if f == "contract_id" else "v").alias(f) for f in FIELDS))
+    found = field_value_conflicts(spark.createDataFrame(rows, "id string, v string").select(
+        fields.alias("fields")))
+    values = defaultdict(list)
+    for key, value in rows:
+        if (key or "").strip(" ") and (value or "").strip(" "):
+            values[key.strip(" ")].append(value)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (key, f, len(set(v)), len(v)) for key, v in values.items() if len(set(v)) > 1
+        for f in FIELDS if f != "contract_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate inline.*\n[^\n]*Exchange hashpartitioning\(contract_id#\d+, \d+\)", plan)

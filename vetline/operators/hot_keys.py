Shuffle whole records to find conflicts (field_value_conflicts)

Symptom: The search for conflicting field values shuffles far more than it reads.
Evidence: Every record was split into up to eleven rows, each with its contract id and field name, and these were shuffled by value and then again by field.
Fix: Bring a contract's records together first and split them afterwards, where no further shuffle is needed. Contracts with over a thousandth of all records still go the old way, so that none fills one task. Sorting a task's rows takes less memory than hash tables would.
Effect: at 1 GB of input CPU 289 -> 301 s, shuffle 1.14 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 470 -> 84 MB; at 6 GB of input CPU 1342 -> 841 s, shuffle 6.83 -> 2.74 GB, spill 4.33 -> 0.00 GB, read 0.46 -> 1.04 GB, longest task 39 -> 6 s, peak JVM execution memory of a task 1074 -> 168 MB; with hot keys, at 1 GB of input CPU 274 -> 305 s, shuffle 1.16 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -15,6 +15,15 @@ SHARE = 1000
 TASK_ROWS = 200_000
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts: those of usual keys, and those of the keys that each hold more than
+    one `SHARE`-th of them. Rows without a key are in neither."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_n"))
+    total = F.broadcast(sizes.agg(F.sum("_n").alias("_total")))
+    hot = F.broadcast(sizes.join(total, F.col("_n") * SHARE > F.col("_total")).select(key))
+    return rows.filter(F.col(key).isNotNull()).join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count: str,
                  total: int) -> DataFrame:
     """`rows` joined with one row per key. `count` names the column of `per_key` that holds
